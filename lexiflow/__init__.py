@@ -16,6 +16,4 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
-from lexiflow.functions.order import RANK_ORDER
-
-__all__ = ["RANK_ORDER"]
+__version__ = "0.1.0"

@@ -15,5 +15,3 @@ def rank_order(count_col: str = "cnt", word_col: str = "word") -> list[Column]:
     """Sort keys of the report order for the given count and word columns."""
     return [F.col(count_col).desc(), F.col(word_col).asc()]
 
-
-RANK_ORDER = rank_order()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexiflow.operators import catalog as cat
 from lexiflow.operators.counts import sum_counts
 from lexiflow.operators.ranking import top_words, top_words_by
+from lexiflow.plans import sql_common as S
 from lexiflow.plans.corpus import TOP_K, Corpus
 from lexiflow.plans.reports import corpus_counts, file_counts, per_collection_top_words
 from lexiflow.session import fresh_location
@@ -94,3 +95,31 @@ def export_per_collection(spark: SparkSession, root: str, out: str) -> DataFrame
 def export_per_collection_tsv(spark: SparkSession, root: str) -> DataFrame:
     """Each collection's top 100 as its own folder of word<TAB>count lines."""
     return export_per_collection(spark, root, fresh_location(spark, "collection_top"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_REPORT_TAIL = """,
+pf AS (SELECT file_id, word, count(*)::BIGINT AS cnt FROM kept WHERE file_id IN (SELECT file_id FROM chosen)
+       GROUP BY file_id, word),
+docs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY cnt DESC, word) AS rnk FROM pf)
+         WHERE rnk <= 100),
+total AS (SELECT * FROM (SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rnk
+                         FROM (SELECT word, sum(cnt)::BIGINT AS cnt FROM pf GROUP BY word)) WHERE rnk <= 100)
+SELECT 'document' AS scope, file_id, word, cnt, rnk FROM docs
+UNION ALL
+SELECT 'total', NULL::BIGINT, word, cnt, rnk FROM total"""
+FULL_WORD_REPORT_SQL = S.WORDS_CTE + """,
+chosen AS (SELECT file_id FROM c)""" + _REPORT_TAIL
+FOLDER_FULL_REPORT_SQL = S.WORDS_CTE + """,
+chosen AS (SELECT file_id FROM c WHERE ndir = '/srv/corpus/comedies')""" + _REPORT_TAIL
+EXPORT_CORPUS_TOP_TSV_SQL = S.WORDS_CTE + """,
+top AS (""" + S.top_k_tail(100) + """)
+SELECT rnk AS line_no, word || chr(9) || cnt::VARCHAR AS line FROM top"""
+EXPORT_PER_COLLECTION_TSV_SQL = S.WORDS_CTE + """,
+grouped AS (SELECT c.collection, k.word FROM kept k JOIN c USING (file_id)),
+tops AS (""" + S.group_top_tail("collection", 100, "grouped") + """)
+SELECT collection, rnk AS line_no, word || chr(9) || cnt::VARCHAR AS line FROM tops"""
+CURRENT_FILE_COUNTS_UPSERT_SQL = S.WORDS_CTE + """
+SELECT c.path, c.file_id, c.version, k.word, count(*)::BIGINT AS cnt
+FROM kept k JOIN c USING (file_id) GROUP BY c.path, c.file_id, c.version, k.word"""

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.operators import catalog as cat
-from lexiflow.operators.counts import count_words, document_frequency, sum_counts, words_by_count
+from lexiflow.operators.counts import count_words, sum_counts, words_by_count
 from lexiflow.operators.lines import union_corpora
 from lexiflow.operators.ranking import label_ranks, positions, top_words, top_words_by
+from lexiflow.plans import sql_common as S
 from lexiflow.plans.corpus import TOP_K, Corpus, month_start
 
 # Instants used by the dated reports (UTC wall clock).
@@ -188,6 +189,60 @@ def collection_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return sum_counts(per_file, by=("collection",)).select("collection", "word", "cnt")
 
 
-def document_frequency_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per word: files holding it and its total count."""
-    return document_frequency(file_counts(Corpus(spark, root))).select("word", "files", "cnt")
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CORPUS_TOP_WORDS_SQL = S.WORDS_CTE + S.top_k_tail(100)
+CORPUS_TOP_2000_SQL = S.WORDS_CTE + S.top_k_tail(2000)
+CASE_SENSITIVE_TOP_WORDS_SQL = S.WORDS_CASE_SENSITIVE_CTE + S.top_k_tail(100)
+POSSESSIVE_PATTERN_TOP_WORDS_SQL = S.WORDS_POSSESSIVE_CTE + S.top_k_tail(100)
+MARGIN_PATTERN_TOP_WORDS_SQL = S.WORDS_MARGINS_CTE + S.top_k_tail(100)
+LABELLED_CORPUS_RANKS_SQL = S.WORDS_CTE + """,
+top AS (""" + S.top_k_tail(100) + """)
+SELECT word, cnt, rnk, rnk::VARCHAR || ': ' || word AS label FROM top"""
+CORPUS_WORD_COUNTS_SQL = S.WORDS_CTE + """
+SELECT word, count(*)::BIGINT AS cnt FROM kept GROUP BY word"""
+SORTED_VOCABULARY_SQL = S.WORDS_CTE + """
+SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS pos
+FROM (SELECT word, count(*)::BIGINT AS cnt FROM kept GROUP BY word)"""
+COUNT_BUCKETS_SQL = S.WORDS_CTE + """
+SELECT cnt, list(word ORDER BY word) AS words, count(*)::BIGINT AS n_words
+FROM (SELECT word, count(*)::BIGINT AS cnt FROM kept GROUP BY word) GROUP BY cnt"""
+CORPUS_TOP_WORDS_AS_OF_SQL = S.WORDS_AS_OF_CTE + S.top_k_tail(100)
+UNION_COLLECTIONS_CORPUS_SQL = S.WORDS_CTE + """,
+both_inputs AS (
+  SELECT k.word FROM kept k JOIN c USING (file_id) WHERE c.collection = 'comedies'
+  UNION ALL
+  SELECT k.word FROM kept k JOIN c USING (file_id) WHERE c.collection IN ('comedies', 'tragedies')
+)""" + S.top_k_tail(100, "both_inputs")
+STOP_LIST_COMPARISON_SQL = S.LONG_TOKENS_CTE + """,
+lists AS (SELECT DISTINCT list_name FROM stop_words),
+per_list AS (
+  SELECT l.list_name, k.word FROM kept k, lists l
+  WHERE NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.list_name = l.list_name AND s.word = k.word)
+)""" + S.group_top_tail("list_name", 100, "per_list")
+PER_FILE_WORD_COUNTS_SQL = S.WORDS_CTE + """
+SELECT file_id, word, count(*)::BIGINT AS cnt FROM kept GROUP BY file_id, word"""
+PER_FILE_TOP_WORDS_SQL = S.WORDS_CTE + S.group_top_tail("file_id", 100, "kept")
+INCREMENTAL_REPORT_REFRESH_SQL = S.WORDS_CTE + """,
+recent AS (
+  SELECT k.file_id, k.word FROM kept k JOIN c USING (file_id)
+  WHERE c.modified_at > TIMESTAMP '2025-06-01 00:00:00'
+)""" + S.group_top_tail("file_id", 100, "recent")
+RESUME_PER_FILE_REPORTS_SQL = S.WORDS_CTE + """,
+todo AS (
+  SELECT file_id, word FROM kept
+  WHERE file_id NOT IN (SELECT file_id FROM saved_lists WHERE scope = 'document' AND file_id IS NOT NULL)
+)""" + S.group_top_tail("file_id", 100, "todo")
+PER_COLLECTION_TOP_WORDS_SQL = S.WORDS_CTE + """,
+grouped AS (SELECT c.collection, k.word FROM kept k JOIN c USING (file_id))""" + S.group_top_tail(
+    "collection", 100, "grouped")
+PER_LANGUAGE_TOP_WORDS_SQL = S.WORDS_MULTI_CTE + """,
+grouped AS (SELECT c.lang, k.word FROM kept k JOIN c USING (file_id))""" + S.group_top_tail(
+    "lang", 100, "grouped")
+MONTHLY_TOP_WORDS_SQL = S.WORDS_CTE + """,
+grouped AS (SELECT date_trunc('month', c.modified_at)::DATE AS month, k.word FROM kept k JOIN c USING (file_id))
+""" + S.group_top_tail("month", 20, "grouped")
+COLLECTION_WORD_COUNTS_SQL = S.WORDS_CTE + """
+SELECT c.collection, k.word, count(*)::BIGINT AS cnt FROM kept k JOIN c USING (file_id)
+GROUP BY c.collection, k.word"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.operators.ranking import top_words
+from lexiflow.plans import sql_common as S
 from lexiflow.plans.corpus import TOP_K, Corpus
 from lexiflow.session import fresh_location
 from lexiflow.sources.saved import parse_saved_lines, split_saved_lines
@@ -50,3 +51,15 @@ def quarantine_saved_lines(spark: SparkSession, root: str) -> DataFrame:
     """Classify every saved line; keep valid ones typed and set the others aside."""
     saved = Corpus(spark, root).table("saved_lists")
     return quarantine(saved, fresh_location(spark, "saved_lines"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MERGE_SAVED_TOP_LISTS_SQL = "WITH" + S.SAVED_PARSE_CTE + """
+SELECT word, cnt, lists, rnk FROM (
+  SELECT word, cnt, lists, row_number() OVER (ORDER BY cnt DESC, word) AS rnk
+  FROM (SELECT word, sum(cnt)::BIGINT AS cnt, count(DISTINCT list_id)::BIGINT AS lists
+        FROM saved WHERE status = 'valid' AND scope = 'document' GROUP BY word))
+WHERE rnk <= 100"""
+QUARANTINE_SAVED_LINES_SQL = "WITH" + S.SAVED_PARSE_CTE + """
+SELECT list_id, line_no, status, word, cnt FROM saved"""

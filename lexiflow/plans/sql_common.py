@@ -19,7 +19,7 @@ CURRENT_FILES_CTE = r"""
 cf AS (
   SELECT *, regexp_replace(dir, '/$', '') AS ndir,
          regexp_replace(dir, '/$', '') || '/' || file_name AS path
-  FROM corpus_files
+  FROM {catalog}
 ),
 cf_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY version DESC, modified_at DESC, file_id DESC) AS vr
@@ -32,19 +32,23 @@ c AS (
     AND vr = 1 AND deleted_at IS NULL
 )"""
 
-FOLD_SQL = r"lower(regexp_replace(replace({0}, 'İ', 'i̇'), '(\p{{L}}\p{{M}}*)Σ(\P{{L}}|$)', '\1ς\2', 'g'))"
+# Characters that the final-sigma rule skips over (case-ignorable).
+_IGNORABLE = r"''.:·‘’\p{{Mn}}\p{{Me}}\p{{Cf}}\p{{Lm}}\p{{Sk}}"
+FOLD_SQL = ("lower(regexp_replace(replace({0}, 'İ', 'i̇'), '(\\p{{L}}[" + _IGNORABLE + "]*)Σ(["
+            + _IGNORABLE + "]*)([^\\p{{L}}" + _IGNORABLE + "]|$)', '\\1ς\\2\\3', 'g'))")
 
 UTF16_LEN_SQL = r"(length({0}) + length(regexp_replace({0}, '[^\x{{10000}}-\x{{10FFFF}}]', '', 'g')))"
 
 
-def _words_cte(patterns: str, stop: str | None, folded: bool = True, min_len: int = 3) -> str:
+def _words_cte(patterns: str, stop: str | None, folded: bool = True, min_len: int = 3,
+               catalog: str = "corpus_files") -> str:
     fold = FOLD_SQL.format("text") if folded else "text"
     stop_filter = (f"AND NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.list_name = '{stop}' "
                    f"AND s.word = t.token)") if stop else ""
     pattern_lists = ", ".join(f"'{p}'" for p in patterns.split("+"))
     order_case = " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(patterns.split("+")))
     return r"""WITH RECURSIVE
-""" + CURRENT_FILES_CTE + r""",
+""" + CURRENT_FILES_CTE.format(catalog=catalog) + r""",
 l AS (
   SELECT file_id, line_no, any_value(line) AS line
   FROM file_lines WHERE file_id IN (SELECT file_id FROM c)
@@ -94,9 +98,54 @@ WORDS_POSSESSIVE_CTE = _words_cte("possessive", "default")
 WORDS_MARGINS_CTE = _words_cte("margins+punct", "default")
 # Tokens after patterns and splitting, before the length and stop filters.
 TOKENS_CTE = _words_cte("punct", None, min_len=0)
+# Long-enough tokens, no stop list.
+LONG_TOKENS_CTE = _words_cte("punct", None)
+# The corpus as it stood on 2025-01-01 00:00:00.
+WORDS_AS_OF_CTE = _words_cte("punct", "default", catalog=(
+    "(SELECT * REPLACE (CASE WHEN deleted_at <= TIMESTAMP '2025-01-01 00:00:00' THEN deleted_at END"
+    " AS deleted_at) FROM corpus_files WHERE modified_at <= TIMESTAMP '2025-01-01 00:00:00')"))
 
-TOP_100_TAIL = """
+# Current files only (no text steps).
+FILES_CTE = "WITH " + CURRENT_FILES_CTE.format(catalog="corpus_files")
+
+
+def top_k_tail(k: int, source: str = "kept") -> str:
+    """Top-k over the word occurrences of ``source``."""
+    return f"""
 SELECT word, cnt, rnk FROM (
   SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS rnk
-  FROM (SELECT word, count(*)::BIGINT AS cnt FROM kept GROUP BY word))
-WHERE rnk <= 100"""
+  FROM (SELECT word, count(*)::BIGINT AS cnt FROM {source} GROUP BY word))
+WHERE rnk <= {k}"""
+
+
+def group_top_tail(key: str, k: int, source: str) -> str:
+    """Per-group top-k; ``source`` has columns key, word."""
+    return f"""
+SELECT {key}, word, cnt, rnk FROM (
+  SELECT {key}, word, cnt, row_number() OVER (PARTITION BY {key} ORDER BY cnt DESC, word) AS rnk
+  FROM (SELECT {key}, word, count(*)::BIGINT AS cnt FROM {source} GROUP BY {key}, word))
+WHERE rnk <= {k}"""
+
+
+# Saved-line parse: one trailing CR dropped, then word<TAB>digits.
+SAVED_PARSE_CTE = r"""
+sp AS (
+  SELECT *, regexp_replace(raw_line, '\r$', '') AS ln FROM saved_lists
+),
+parsed AS (
+  SELECT *,
+    CASE WHEN ln = '' THEN 'blank'
+         WHEN ln = 'word' || chr(9) || 'count' THEN 'header'
+         WHEN regexp_full_match(ln, '[^\t]+\t[0-9]{1,19}')
+              AND TRY_CAST(regexp_extract(ln, '\t([0-9]+)$', 1) AS BIGINT) IS NOT NULL THEN 'valid'
+         ELSE 'malformed' END AS status
+  FROM sp
+),
+saved AS (
+  SELECT list_id, file_id, scope, line_no, status,
+         CASE WHEN status = 'valid' THEN regexp_extract(ln, '^([^\t]+)\t', 1) END AS word,
+         CASE WHEN status = 'valid' THEN TRY_CAST(regexp_extract(ln, '\t([0-9]+)$', 1) AS BIGINT) END AS cnt
+  FROM parsed
+)"""
+
+TOP_100_TAIL = top_k_tail(100)
