@@ -50,3 +50,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/lexiflow/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a parquet table under the shared root and read it back.
+
+    Cuts the lineage of iterative jobs with a single job per step (a
+    DataFrame checkpoint would compute the step twice unless cached) and
+    survives the loss of executors, unlike a local checkpoint.
+    """
+    path = fresh_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
