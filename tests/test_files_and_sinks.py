@@ -117,3 +117,22 @@ def test_undecodable_bytes_and_name(spark, scratch):
     rows = read_corpus(spark, folder).collect()
     assert {r.doc for r in rows} == {"my file+1.txt"}
     assert [r.text for r in rows][-1] == "bad�"
+
+
+def test_text_report_api_matches_operator_chain(spark, mini, scratch):
+    from lexiflow.plans.text_reports import corpus_report, document_report, full_report
+    lines = read_corpus(spark, mini)
+    opts = dict(patterns=[PUNCT], stop_words=["the", "and"])
+    assert as_pairs(corpus_report(lines, **opts)) == as_pairs(top_words(count_words(mini_words(spark, mini)), 100))
+    b = [(r.word, r.cnt) for r in document_report(lines, "doc", **opts).where("doc = 'b.txt'").orderBy("rnk").collect()]
+    assert b == [("sword", 2), ("1599", 1), ("crown", 1), ("queen", 1)]
+    out = os.path.join(scratch, "full")
+    staged = full_report(lines, "doc", out=out, k=2, **opts)
+    assert staged.where("scope = 'total'").count() == 2
+    total = [r.line for r in read_written_lines(spark, f"{out}/total").orderBy("line_no").collect()]
+    assert total == ["king\t3", "queen\t3"]
+    docs = read_written_lines(spark, f"{out}/documents", {"doc": "string"})
+    assert sorted((r.doc, r.line_no, r.line) for r in docs.collect()) == [
+        ("a.txt", 1, "king\t3"), ("a.txt", 2, "queen\t2"), ("b.txt", 1, "sword\t2"), ("b.txt", 2, "1599\t1")]
+    with pytest.raises(OutputExists):
+        full_report(lines, "doc", out=out, **opts)
