@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.session import materialize
+
 SUMMARY_SCHEMA = "word string, cnt long, taken long"
 
 
@@ -57,7 +59,12 @@ def frequent_words(words: DataFrame, counters: int = 2047, word_col: str = "word
     Every word whose true count exceeds N / (counters + 1) is present.
     """
     summaries = words.select(F.col(word_col).alias("word")).mapInPandas(_summarize(counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("taken").alias("taken"))
+    # The merged summaries hold at most ``counters`` rows per input partition;
+    # staging them once lets both the slack and the estimates read the result
+    # instead of running the text pipeline twice.
+    merged = materialize(
+        summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("taken").alias("taken")),
+        "frequent-words")
     slack = merged.where(F.col("word").isNull()).select(F.coalesce(F.sum("taken"), F.lit(0))).scalar()
     return (merged.where(F.col("word").isNotNull() & (F.col("cnt") > 0))
             .select("word", (F.col("cnt") + slack).cast("long").alias("est_cnt")))
