@@ -59,7 +59,7 @@ def line_pieces(lines: DataFrame, text_col: str = "line") -> DataFrame:
             .select(*keep, "piece_no", "text"))
 
 
-def text_to_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
+def to_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Split a multi-line text column into one row per line (CRLF, CR or LF)."""
     keep = [c for c in df.columns if c != text_col]
     return (df.where(F.col(text_col).isNotNull())

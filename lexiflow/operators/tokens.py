@@ -46,12 +46,12 @@ def tokenize(df: DataFrame, col: str = "text", out: str = "token",
             .select(*keep, position, out))
 
 
-def drop_short(df: DataFrame, min_len: int = 3, col: str = "token") -> DataFrame:
+def drop_short_words(df: DataFrame, min_len: int = 3, col: str = "token") -> DataFrame:
     """Keep tokens of at least ``min_len`` UTF-16 code units."""
     return df.where(T.long_enough(F.col(col), min_len))
 
 
-def drop_stop(df: DataFrame, stop: DataFrame | None, col: str = "token") -> DataFrame:
+def drop_stop_words(df: DataFrame, stop: DataFrame | None, col: str = "token") -> DataFrame:
     """Remove tokens exactly equal to an entry of ``stop`` (a ``word`` column).
 
     A left anti-join against the entries; the planner broadcasts the list
@@ -69,4 +69,4 @@ def words(pieces: DataFrame, patterns: list[str], stop: DataFrame | None, min_le
     """Word occurrences of pieces: the whole text pipeline, ``word`` column out."""
     cleaned = strip_patterns(fold_case(pieces, case_sensitive), patterns)
     tokens = tokenize(cleaned, out="word", position="token_no" if positions else None)
-    return drop_stop(drop_short(tokens, min_len, "word"), stop, "word")
+    return drop_stop_words(drop_short_words(tokens, min_len, "word"), stop, "word")

@@ -14,7 +14,7 @@ from lexiflow.operators.ranking import top_words
 from lexiflow.plans import sql_common as S
 from lexiflow.plans.corpus import TOP_K, Corpus
 from lexiflow.session import fresh_location
-from lexiflow.sources.saved import parse_saved_lines, split_saved_lines
+from lexiflow.sources.saved import parse_saved_lines, read_count_files, split_saved_lines
 
 
 def merge_saved(parsed: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -30,6 +30,17 @@ def merge_saved(parsed: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_words(per_word, k).select("word", "cnt", "lists", "rnk")
 
 
+def merge_saved_counts(spark: SparkSession, paths: list[str] | str, k: int = TOP_K) -> DataFrame:
+    """Top k of per-word sums over saved ``word<TAB>count`` files, one list per file.
+
+    Reads only the saved lists, never the text.  When the lists are truncated
+    top-k lists the sums are lower bounds; ``lists`` tells how many files
+    named each word.  Lines that are not ``word<TAB>count`` are left out.
+    """
+    parsed = read_count_files(spark, paths).withColumnRenamed("path", "list_id")
+    return merge_saved(parsed, k)
+
+
 def merge_saved_top_lists(spark: SparkSession, root: str) -> DataFrame:
     """Corpus top 100 from saved per-file lists (lower bounds), without the text."""
     saved = Corpus(spark, root).table("saved_lists").where(F.col("scope") == "document")

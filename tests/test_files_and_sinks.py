@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexiflow.operators.counts import count_words, sum_counts
 from lexiflow.operators.ranking import top_words, top_words_by
 from lexiflow.operators.tokens import words
+from lexiflow.plans.saved_lists import merge_saved_counts
 from lexiflow.sources.lists import stop_words_from
 from lexiflow.sources.saved import read_count_files
 from lexiflow.sources.sinks import OutputExists, read_written_lines, write_counts, write_counts_by
@@ -136,3 +137,19 @@ def test_text_report_api_matches_operator_chain(spark, mini, scratch):
         ("a.txt", 1, "king\t3"), ("a.txt", 2, "queen\t2"), ("b.txt", 1, "sword\t2"), ("b.txt", 2, "1599\t1")]
     with pytest.raises(OutputExists):
         full_report(lines, "doc", out=out, **opts)
+
+
+def test_merge_saved_counts_sums_written_lists(spark, scratch):
+    first = spark.createDataFrame([("king", 5), ("queen", 3), ("crown", 1)], "word string, cnt long")
+    second = spark.createDataFrame([("queen", 4), ("sword", 2), ("crown", 1)], "word string, cnt long")
+    paths = []
+    for name, counts in (("first", first), ("second", second)):
+        path = os.path.join(scratch, "saved", name)
+        write_counts(top_words(counts, 10), path)
+        paths.append(path)
+    # A stray line that is not word<TAB>count is left out of the sums.
+    with open(os.path.join(paths[1], "part-stray"), "w", encoding="utf-8") as fh:
+        fh.write("not a count line\n")
+    merged = merge_saved_counts(spark, paths, k=3)
+    assert [(r.word, r.cnt, r.lists, r.rnk) for r in merged.orderBy("rnk").collect()] == [
+        ("queen", 7, 2, 1), ("king", 5, 1, 2), ("crown", 2, 2, 3)]

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions.patterns import effective_patterns, fused_regexes
 from lexiflow.operators.counts import count_words, sum_counts, words_by_count
-from lexiflow.operators.lines import line_pieces, text_to_lines, union_corpora
+from lexiflow.operators.lines import line_pieces, to_lines, union_corpora
 from lexiflow.operators.ranking import label_ranks, top_words, top_words_by
-from lexiflow.operators.tokens import drop_short, drop_stop, fold_case, strip_patterns, tokenize, words
+from lexiflow.operators.tokens import drop_short_words, drop_stop_words, fold_case, strip_patterns, tokenize, words
 from lexiflow.sources.lists import stop_words_from
 
 PUNCT = r"[!-/:-@\[-`{-~]"
@@ -29,7 +29,7 @@ def run_words(spark, values, patterns=(), stop=(), min_len=3, case_sensitive=Fal
 
 
 def test_anchors_see_one_line(spark):
-    lines = text_to_lines(texts(spark, "act one\nact two"))
+    lines = to_lines(texts(spark, "act one\nact two"))
     assert sorted(run_words(spark, [r.text for r in lines.collect()], [r"^act"], min_len=0)) == ["one", "two"]
 
 
@@ -60,7 +60,7 @@ def test_delimiters_are_exact(spark):
 def test_stop_words_match_bytes(spark):
     df = spark.createDataFrame([("The",), ("the",), ("king",)], "token string")
     stop = spark.createDataFrame([(None,), ("the",), ("the",), ("KING",), ("king ",)], "word string")
-    assert sorted(tokens_of(drop_stop(df, stop))) == ["The", "king"]
+    assert sorted(tokens_of(drop_stop_words(df, stop))) == ["The", "king"]
 
 
 def test_length_counts_utf16_units(spark):
@@ -145,7 +145,7 @@ def test_per_group_top_cuts_inside_ties(spark):
 @pytest.mark.parametrize("min_len,expected", [(0, 5), (3, 3), (4, 1)])
 def test_drop_short(spark, min_len, expected):
     df = spark.createDataFrame([(w,) for w in ["a", "bb", "ccc", "dddd", "e\U0001F600"]], "token string")
-    assert drop_short(df, min_len).count() == expected
+    assert drop_short_words(df, min_len).count() == expected
 
 
 def test_strip_replaces_with_space(spark):
