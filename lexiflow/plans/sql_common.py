@@ -40,15 +40,20 @@ FOLD_SQL = ("lower(regexp_replace(replace({0}, 'İ', 'i̇'), '(\\p{{L}}[" + _IGN
 UTF16_LEN_SQL = r"(length({0}) + length(regexp_replace({0}, '[^\x{{10000}}-\x{{10FFFF}}]', '', 'g')))"
 
 
-def _words_cte(patterns: str, stop: str | None, folded: bool = True, min_len: int = 3,
-               catalog: str = "corpus_files") -> str:
-    fold = FOLD_SQL.format("text") if folded else "text"
-    stop_filter = (f"AND NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.list_name = '{stop}' "
-                   f"AND s.word = t.token)") if stop else ""
-    pattern_lists = ", ".join(f"'{p}'" for p in patterns.split("+"))
-    order_case = " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(patterns.split("+")))
-    return r"""WITH RECURSIVE
-""" + CURRENT_FILES_CTE.format(catalog=catalog) + r""",
+# Pieces of a documents table: every line of every text (CRLF, CR or LF ends
+# a line).  ``file_id`` numbers the sources in order, so a per-source report
+# groups by it and maps it back through ``docs``.
+DOCUMENT_PIECES_CTE = r"""
+docs AS MATERIALIZED (
+  SELECT dense_rank() OVER (ORDER BY source) AS src_id, source, text FROM documents
+),
+p AS (
+  SELECT file_id, generate_subscripts(parts, 1) AS line_no, 1 AS piece_no, unnest(parts) AS text
+  FROM (SELECT src_id AS file_id, regexp_split_to_array(text, '\r\n|\r|\n') AS parts
+        FROM docs WHERE text IS NOT NULL)
+)"""
+
+CATALOG_PIECES_CTE = r"""
 l AS (
   SELECT file_id, line_no, any_value(line) AS line
   FROM file_lines WHERE file_id IN (SELECT file_id FROM c)
@@ -60,7 +65,20 @@ p AS (
                string_split(CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2)
                                  ELSE line END, chr(13)) AS parts
         FROM l WHERE line IS NOT NULL)
-),
+)"""
+
+
+def _words_cte(patterns: str, stop: str | None, folded: bool = True, min_len: int = 3,
+               catalog: str = "corpus_files", documents: bool = False) -> str:
+    fold = FOLD_SQL.format("text") if folded else "text"
+    stop_filter = (f"AND NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.list_name = '{stop}' "
+                   f"AND s.word = t.token)") if stop else ""
+    pattern_lists = ", ".join(f"'{p}'" for p in patterns.split("+"))
+    order_case = " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(patterns.split("+")))
+    source = (DOCUMENT_PIECES_CTE if documents
+              else CURRENT_FILES_CTE.format(catalog=catalog) + "," + CATALOG_PIECES_CTE)
+    return r"""WITH RECURSIVE
+""" + source + r""",
 pats_all AS (
   SELECT pattern, CASE list_name """ + order_case + r""" END AS list_pos, line_no
   FROM skip_patterns WHERE list_name IN (""" + pattern_lists + r""") AND pattern <> ''
@@ -105,6 +123,9 @@ WORDS_AS_OF_CTE = _words_cte("punct", "default", catalog=(
     "(SELECT * REPLACE (CASE WHEN deleted_at <= TIMESTAMP '2025-01-01 00:00:00' THEN deleted_at END"
     " AS deleted_at) FROM corpus_files WHERE modified_at <= TIMESTAMP '2025-01-01 00:00:00')"))
 
+# Word occurrences of the documents table, W('punct', 'default', 3).
+DOCUMENT_WORDS_CTE = _words_cte("punct", "default", documents=True)
+
 # Current files only (no text steps).
 FILES_CTE = "WITH " + CURRENT_FILES_CTE.format(catalog="corpus_files")
 

@@ -51,12 +51,21 @@ SAVED_LISTS_SCHEMA = T.StructType([
     T.StructField("saved_at", T.TimestampNTZType()),
 ])
 
+# A table of whole documents, one row each; only the columns the reports read.
+DOCUMENTS_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("source", T.StringType()),
+])
+
 SCHEMAS = {
     "corpus_files": CORPUS_FILES_SCHEMA,
     "file_lines": FILE_LINES_SCHEMA,
     "skip_patterns": SKIP_PATTERNS_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
     "saved_lists": SAVED_LISTS_SCHEMA,
+    "documents": DOCUMENTS_SCHEMA,
 }
 
 
@@ -83,6 +92,6 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one corpus table under ``root`` with its declared schema."""
     declared = SCHEMAS[name]
-    path = table_path(root, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(table_path(root, name))
+    check_schema(stored.schema, declared, name)
+    return stored.select(*declared.fieldNames())

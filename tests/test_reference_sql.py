@@ -7,9 +7,9 @@ import math
 import duckdb
 import pytest
 
-from lexiflow.plans import analytics, audits, exports, reports, saved_lists, stages, upsert
+from lexiflow.plans import analytics, audits, documents, exports, reports, saved_lists, stages, upsert
 
-TABLES = ["corpus_files", "file_lines", "skip_patterns", "stop_words", "saved_lists"]
+TABLES = ["corpus_files", "file_lines", "skip_patterns", "stop_words", "saved_lists", "documents"]
 
 CASES = [
     (reports.corpus_top_words, reports.CORPUS_TOP_WORDS_SQL),
@@ -32,6 +32,8 @@ CASES = [
     (reports.per_language_top_words, reports.PER_LANGUAGE_TOP_WORDS_SQL),
     (reports.monthly_top_words, reports.MONTHLY_TOP_WORDS_SQL),
     (reports.collection_word_counts, reports.COLLECTION_WORD_COUNTS_SQL),
+    (documents.documents_top_words, documents.DOCUMENTS_TOP_WORDS_SQL),
+    (documents.per_source_top_words, documents.PER_SOURCE_TOP_WORDS_SQL),
     (stages.load_corpus_lines, stages.LOAD_CORPUS_LINES_SQL),
     (stages.fold_case_lines, stages.FOLD_CASE_LINES_SQL),
     (stages.strip_punctuation_lines, stages.STRIP_PUNCTUATION_LINES_SQL),
