@@ -8,7 +8,11 @@ per key: Spark keeps one row per key in every map partition before the
 exchange, and the exchange is keyed by both columns, so one very large file
 spreads over all partitions instead of landing in one task.  The join side is the current
 catalog: adaptive execution broadcasts it when its measured size is small and
-otherwise runs a sort-merge join, splitting skewed partitions.
+otherwise runs a sort-merge join, splitting skewed partitions.  With a
+sort-merge join, the session setting
+``spark.sql.requireAllClusterKeysForDistribution`` (on in
+``session.RECOMMENDED_CONF``) keeps the de-duplication exchange on both keys
+rather than reusing the join's ``file_id`` partitioning.
 """
 
 from __future__ import annotations

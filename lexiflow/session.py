@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # A window or aggregate keeps its own exchange on all of its keys instead
+    # of reusing a join's coarser partitioning: the line de-duplication then
+    # spreads one very large file over all tasks, and the join before it
+    # stays free to split a skewed file.
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
