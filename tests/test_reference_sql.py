@@ -51,6 +51,7 @@ CASES = [
     (audits.stop_word_hits, audits.STOP_WORD_HITS_SQL),
     (analytics.corpus_hapax_words, analytics.CORPUS_HAPAX_WORDS_SQL),
     (analytics.document_frequency_report, analytics.DOCUMENT_FREQUENCY_SQL),
+    (analytics.tfidf_top_terms_per_file, analytics.TFIDF_TOP_TERMS_PER_FILE_SQL),
     (analytics.words_unique_to_collection, analytics.WORDS_UNIQUE_TO_COLLECTION_SQL),
     (analytics.collection_top_overlap, analytics.COLLECTION_TOP_OVERLAP_SQL),
     (analytics.near_duplicate_files, analytics.NEAR_DUPLICATE_FILES_SQL),
