@@ -69,14 +69,18 @@ p AS (
 
 
 def _words_cte(patterns: str, stop: str | None, folded: bool = True, min_len: int = 3,
-               catalog: str = "corpus_files", documents: bool = False) -> str:
+               catalog: str = "corpus_files", documents: bool = False, files: str | None = None) -> str:
     fold = FOLD_SQL.format("text") if folded else "text"
     stop_filter = (f"AND NOT EXISTS (SELECT 1 FROM stop_words s WHERE s.list_name = '{stop}' "
                    f"AND s.word = t.token)") if stop else ""
     pattern_lists = ", ".join(f"'{p}'" for p in patterns.split("+"))
     order_case = " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(patterns.split("+")))
+    # ``files`` adds CTEs that end in ``vf`` (file_id, ...), whose lines are
+    # read instead of those of the current files ``c``.
+    pieces = CATALOG_PIECES_CTE if files is None else (
+        files + "," + CATALOG_PIECES_CTE.replace("(SELECT file_id FROM c)", "(SELECT file_id FROM vf)"))
     source = (DOCUMENT_PIECES_CTE if documents
-              else CURRENT_FILES_CTE.format(catalog=catalog) + "," + CATALOG_PIECES_CTE)
+              else CURRENT_FILES_CTE.format(catalog=catalog) + "," + pieces)
     return r"""WITH RECURSIVE
 """ + source + r""",
 pats_all AS (
@@ -126,6 +130,17 @@ WORDS_AS_OF_CTE = _words_cte("punct", "default", catalog=(
 # Word occurrences of the documents table, W('punct', 'default', 3).
 DOCUMENT_WORDS_CTE = _words_cte("punct", "default", documents=True)
 
+# Word occurrences of the two newest versions of every path with at least
+# two catalog rows (deletion ignored); ``vf.side`` is 'new' or 'old'.
+VERSION_WORDS_CTE = _words_cte("punct", "default", files=r"""
+vf AS (
+  SELECT file_id, path, CASE WHEN vr = 1 THEN 'new' ELSE 'old' END AS side
+  FROM (SELECT *, count(*) OVER (PARTITION BY path) AS nv FROM cf_ranked
+        WHERE starts_with(ndir, '/srv/corpus/') AND length(ndir) > 12 AND strpos(substr(ndir, 13), '/') = 0
+          AND ends_with(file_name, '.txt') AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.'))
+  WHERE nv >= 2 AND vr <= 2
+)""")
+
 # Current files only (no text steps).
 FILES_CTE = "WITH " + CURRENT_FILES_CTE.format(catalog="corpus_files")
 

@@ -49,12 +49,14 @@ CASES = [
     (audits.empty_file_report, audits.EMPTY_FILE_REPORT_SQL),
     (audits.word_length_distribution, audits.WORD_LENGTH_DISTRIBUTION_SQL),
     (audits.stop_word_hits, audits.STOP_WORD_HITS_SQL),
+    (audits.pattern_match_counts, audits.PATTERN_MATCH_COUNTS_SQL),
     (analytics.corpus_hapax_words, analytics.CORPUS_HAPAX_WORDS_SQL),
     (analytics.document_frequency_report, analytics.DOCUMENT_FREQUENCY_SQL),
     (analytics.tfidf_top_terms_per_file, analytics.TFIDF_TOP_TERMS_PER_FILE_SQL),
     (analytics.words_unique_to_collection, analytics.WORDS_UNIQUE_TO_COLLECTION_SQL),
     (analytics.collection_top_overlap, analytics.COLLECTION_TOP_OVERLAP_SQL),
     (analytics.near_duplicate_files, analytics.NEAR_DUPLICATE_FILES_SQL),
+    (analytics.version_rank_shift, analytics.VERSION_RANK_SHIFT_SQL),
     (analytics.topk_merge_loss, analytics.TOPK_MERGE_LOSS_SQL),
     (analytics.top_word_file_spread, analytics.TOP_WORD_FILE_SPREAD_SQL),
     (analytics.saved_list_file_drift, analytics.SAVED_LIST_FILE_DRIFT_SQL),
