@@ -25,11 +25,70 @@ from pyspark.sql import functions as F
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``set_a < set_b`` with Jaccard >= threshold over distinct words.
 
-    ``sets`` holds one row per (set_id, word); repeats are ignored.
+    ``sets`` holds one row per (set_id, word); repeats are ignored.  Exact
+    copies are collapsed first (see ``copy_groups``), so the prefix join runs
+    over distinct sets only; a large group of copies then costs its output
+    pairs, not a quadratic candidate list per shared prefix word.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
     members = sets.select("set_id", "word").distinct()
+    prints = fingerprints(members)
+    shared = prints.groupBy(*FINGERPRINT).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    if shared.limit(1).count() == 0:
+        # No two sets can be copies: skip the collapse and its joins.
+        return _similar_distinct(members, threshold)
+    groups = copy_groups(members, prints)
+    distinct_members = members.join(groups.where(F.col("set_id") == F.col("rep")).select("set_id"),
+                                    "set_id", "left_semi")
+    rep_pairs = _similar_distinct(distinct_members, threshold)
+    ga = groups.select(F.col("rep").alias("set_a"), F.col("set_id").alias("id_a"))
+    gb = groups.select(F.col("rep").alias("set_b"), F.col("set_id").alias("id_b"))
+    across = (rep_pairs.join(ga, "set_a").join(gb, "set_b")
+              .select(F.least("id_a", "id_b").alias("set_a"), F.greatest("id_a", "id_b").alias("set_b"),
+                      "jaccard"))
+    a, b = groups.alias("a"), groups.alias("b")
+    within = (a.join(b, (F.col("a.rep") == F.col("b.rep")) & (F.col("a.set_id") < F.col("b.set_id")))
+              .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"),
+                      F.lit(1.0).alias("jaccard")))
+    return across.unionByName(within)
+
+
+FINGERPRINT = ["size", "h1", "h2"]
+
+
+def fingerprints(members: DataFrame) -> DataFrame:
+    """Per set: its size and two XOR-folded 64-bit hashes of its words."""
+    return members.groupBy("set_id").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.bit_xor(F.xxhash64("word")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit("#"), "word")).alias("h2"))
+
+
+def copy_groups(members: DataFrame, prints: DataFrame | None = None) -> DataFrame:
+    """(set_id, rep) for every set: ``rep`` is the smallest id holding exactly the same words.
+
+    Sets are bucketed by their fingerprint with a partial aggregation, and
+    every set is then checked word by word against its bucket's smallest id,
+    so a fingerprint collision never merges different sets: a set that
+    fails the check is its own representative.
+    """
+    prints = fingerprints(members) if prints is None else prints
+    keys = FINGERPRINT
+    smallest = prints.groupBy(*keys).agg(F.min("set_id").alias("rep"))
+    assigned = prints.join(smallest, keys).select("set_id", "rep", "size")
+    rep_words = members.select(F.col("set_id").alias("rep"), "word")
+    same = (members.join(assigned.where(F.col("set_id") != F.col("rep")), "set_id")
+            .join(rep_words, ["rep", "word"])
+            .groupBy("set_id", "rep", "size").agg(F.count(F.lit(1)).alias("_shared"))
+            .where(F.col("_shared") == F.col("size"))
+            .select("set_id", "rep"))
+    return (prints.select("set_id").join(same, "set_id", "left")
+            .select("set_id", F.coalesce(F.col("rep"), F.col("set_id")).alias("rep")))
+
+
+def _similar_distinct(members: DataFrame, threshold: float) -> DataFrame:
+    """The prefix-filtered similarity join over sets with distinct word lists."""
     freq = members.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     sizes = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("size"))
     ordered = members.join(freq, "word").join(sizes, "set_id")

@@ -52,3 +52,22 @@ def test_similar_sets_match_brute_force(spark, sets, threshold):
     assert set(got) == set(expected)
     for key, value in got.items():
         assert abs(value - expected[key]) < 1e-12
+
+
+def test_similar_sets_with_a_large_group_of_copies(spark):
+    # Made-up sets: 40 exact copies, a near copy, a different set, and two
+    # sets whose word lists differ but share size and most words.
+    copy = {f"w{i}" for i in range(10)}
+    sets = [copy] * 40 + [copy | {"extra"}, {"a", "b", "c"}, copy - {"w0"} | {"x"}, copy - {"w1"} | {"x"}]
+    rows = [(i, w) for i, s in enumerate(sets) for w in s] + [(0, "w3")]  # a repeated row
+    got = {(r.set_a, r.set_b): r.jaccard for r in similar_sets(spark.createDataFrame(rows, "set_id long, word string"),
+                                                               0.8).collect()}
+    expected = {}
+    for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
+        jac = len(a & b) / len(a | b)
+        if jac >= 0.8 - 1e-12:
+            expected[(i, j)] = jac
+    assert len(expected) > 40 * 39 // 2
+    assert set(got) == set(expected)
+    for key, value in got.items():
+        assert abs(value - expected[key]) < 1e-12
