@@ -1,4 +1,4 @@
-"""Held-out accuracy of the language model, and the shape of the physical plans."""
+"""Held-out accuracy of the language model, PageRank against power iteration, and plan shapes."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -46,3 +46,32 @@ def test_per_file_top_uses_window_group_limit(spark, data_root):
     df = reports.per_file_top_words(spark, f"{data_root}/sf0.001")
     df.collect()
     assert "WindowGroupLimit" in plan_of(df)
+
+
+def test_page_rank_matches_power_iteration(spark):
+    import numpy as np
+
+    from lexiflow.operators.models import page_rank
+    # Made-up weighted undirected graph, listed in both directions, with a
+    # hub, a chain and a pair joined only to each other.
+    undirected = [("a", "b", 3.0), ("a", "c", 1.0), ("a", "d", 1.0), ("b", "c", 2.0),
+                  ("d", "e", 1.0), ("e", "f", 5.0), ("x", "y", 1.0)]
+    edges = undirected + [(d, s, w) for s, d, w in undirected]
+    nodes = sorted({s for s, _, _ in edges})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    out = np.zeros(n)
+    for s, _, w in edges:
+        out[idx[s]] += w
+    m = np.zeros((n, n))
+    for s, d, w in edges:
+        m[idx[d], idx[s]] += w / out[idx[s]]
+    rank = np.full(n, 1.0 / n)
+    for _ in range(20):
+        rank = (1 - 0.85) / n + 0.85 * m @ rank
+    got = {r.node: r.score for r in page_rank(
+        spark.createDataFrame(edges, "src string, dst string, weight double"), 20, 0.85).collect()}
+    assert set(got) == set(nodes)
+    for v in nodes:
+        assert abs(got[v] - rank[idx[v]]) < 1e-12
+    assert abs(sum(got.values()) - 1.0) < 1e-9
