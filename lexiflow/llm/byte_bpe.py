@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-# How texts are split into the pieces that merges never cross: words, contractions, numbers, signs, white space.
-PIECE_PATTERN = r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's published split pattern: merges never cross the border of a match.
+PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 250_000
 MAX_PIECES = 400_000
 PIECE_CHARS = 64
@@ -31,10 +32,10 @@ DECODE_BLOCK = 1 << 16
 BATCH_ROWS = 1000
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Token ranks of a file with one ``base64-token rank`` line per token."""
-    lines = spark.read.text(path).where("value != ''").toPandas()["value"]
-    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token ranks of a local file with one ``base64-token rank`` line per token."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 class Transducer:
@@ -184,7 +185,7 @@ def decode_stream(ids: np.ndarray, tokens: TokenBytes) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: str, make) -> DataFrame:
+def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, make) -> DataFrame:
     """``df`` with a column computed from another by a function of Arrow arrays."""
     kept = [c for c in df.columns if c != target]
     frame = df.select(*(f"`{c}`" for c in kept))
@@ -197,7 +198,7 @@ def _with_column(df: DataFrame, source: str, target: str, kind: str, make) -> Da
                 yield pa.RecordBatch.from_arrays([*rows.columns, convert(rows.column(kept.index(source)))],
                                                  [*kept, target])
 
-    return frame.mapInArrow(add, frame.schema.add(target, kind))
+    return frame.mapInArrow(add, T.StructType([*frame.schema, T.StructField(target, kind)]))
 
 
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -215,7 +216,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
         return lambda texts: pa.array(
             [b"".join(map(packed.__getitem__, split(t.as_py() or ""))) for t in texts], pa.binary())
 
-    return _with_column(df, text_col, ids_col, "binary", make)
+    return _with_column(df, text_col, ids_col, T.BinaryType(), make)
 
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -228,4 +229,4 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", tex
             ["".join(decode_stream(np.frombuffer(ids.as_py() or b"", dtype="<u4"), tokens)) for ids in column],
             pa.string())
 
-    return _with_column(df, ids_col, text_col, "string", make)
+    return _with_column(df, ids_col, text_col, T.StringType(), make)

@@ -136,7 +136,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     spans = (hits.groupBy("row_key", "start").agg(F.max("length").alias("length"))
              .groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("starts")))
     names = (hits.select("row_key", "item").distinct().groupBy("row_key")
-             .agg(F.count("*").alias("n_items"), F.sort_array(F.collect_list("item")).alias("items")))
+             .agg(F.count("item").alias("n_items"), F.sort_array(F.collect_list("item")).alias("items")))
     merged = F.expr("""aggregate(starts, cast(array() as array<struct<start:bigint,end:bigint>>), (done, s) ->
         if(size(done) > 0 and element_at(done, -1).end >= s.start,
            concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).start as start,

@@ -5,10 +5,12 @@ slots and each slot keeps its smallest value; an empty slot copies a full one
 picked by a fixed random probe (optimal densification).  Runs of slots form
 bands, and texts that agree on a band meet in a bucket.
 
-A bucket gives star-shaped pairs only: its smallest text with each other one.
-Pairs are confirmed on the full shingle sets, and links join texts into
-classes.  A star can miss a link between two of its outer texts, so a second
-pass tests pairs that share a bucket but are still in different classes.
+A bucket gives star-shaped pairs only: one of its texts, picked by a hash, with
+each other one.  Pairs are confirmed on the full shingle sets, and links join
+texts into classes.  A star can miss a link between two of its outer texts, so
+texts that share a bucket but not a class are compared once more.  There a
+prefix filter forms the pairs: with shingles in one fixed order, rare ones
+first, similar sets must share a shingle near the start of both.
 Texts with equal sets are one node throughout, so a group of copies costs one
 row a copy, whatever its size.
 
@@ -32,6 +34,7 @@ from lexiflow.session import materialize
 
 BANDS, BAND_SLOTS = 24, 4
 SLOTS = BANDS * BAND_SLOTS
+COUNT_SLOTS = 1 << 20
 SLOT_STARTS = np.array([-(-(k << 64) // SLOTS) for k in range(SLOTS)], dtype=np.uint64)
 PROBES = (mix(np.arange(1024 * SLOTS, dtype=np.uint64) + np.uint64(1)) % np.uint64(SLOTS)).astype(np.intp).reshape(1024, SLOTS)
 SLOT_WEIGHTS = np.array([pow(BASE, i, 1 << 64) for i in range(BAND_SLOTS)], dtype=np.uint64)
@@ -119,6 +122,53 @@ def _comparable(n: str, m: str, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, in a table of fixed size that hash values share."""
+
+    def count(batches):
+        total = np.zeros(COUNT_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(total, np.frombuffer(shingles.as_buffer(), np.uint64) % np.uint64(COUNT_SLOTS), 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    rows = (sets.select("shingles").mapInArrow(count, "slot bigint, n bigint")
+            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    counts[rows["slot"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
+    return counts
+
+
+def _prefix_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``node, class`` rows in different classes that may reach the similarity.
+
+    If two sets share at least ``need`` shingles, the first shared one has at
+    least ``need - 1`` others behind it in both.
+    """
+    sets = materialize(placed.join(sets, "node"), "apart-sets")
+    counts = _shingle_counts(sets)
+
+    def prefixes(batches):
+        for batch in batches:
+            for node, group, shingles in zip(*(batch.column(c) for c in ("node", "class", "shingles"))):
+                shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
+                n = len(shingles)
+                order = np.lexsort((shingles, counts[shingles % np.uint64(COUNT_SLOTS)]))
+                first = shingles[order[:n - -(-percent * n // 100) + 1]].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([node.as_py()] * len(first), pa.binary()), pa.array([group.as_py()] * len(first), pa.binary()),
+                     pa.array(np.full(len(first), n)), pa.array(np.arange(n, n - len(first), -1)), pa.array(first)],
+                    ["node", "class", "n", "left", "shingle"])
+
+    rows = materialize(sets.mapInArrow(prefixes, "node binary, class binary, n bigint, left bigint, shingle bigint"),
+                       "prefixes")
+    other = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "n", "left")))
+    return (rows.join(other, "shingle").where("node < other_node and class != other_class")
+            .where(F.least("left", "other_left") * (100 + percent) >= percent * (F.col("n") + F.col("other_n")))
+            .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Class of near-duplicate texts for each row.
@@ -143,7 +193,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.first("bands").alias("bands")), "nodes")
 
     rows = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    centres = (rows.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("centre"), F.count("*").alias("members"))
+    centres = (rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket"), "node", "n")).alias("centre"), F.count("*").alias("members"))
                .where("members > 1").select("bucket", "centre"))
     shared = materialize(rows.join(centres, "bucket"), "buckets")
     stars = (shared.where(F.col("node") != F.col("centre.node")).where(_comparable("n", "centre.n", percent))
@@ -157,11 +207,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = materialize(shared.select("bucket", "node", "n").join(classes, "node", "left").select(
         "bucket", "node", "n", F.coalesce("component", "node").alias("class")), "buckets")
     split = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    apart = materialize(placed.join(split.select("bucket"), "bucket", "left_semi"), "buckets")
-    other = apart.toDF("bucket", "other", "m", "other_class")
-    rest = (apart.join(other, "bucket").where("node < other and class != other_class")
-            .where(_comparable("n", "m", percent)).select(F.col("node").alias("a"), F.col("other").alias("b"))
-            .distinct().join(stars, ["a", "b"], "left_anti"))
+    apart = placed.join(split.select("bucket"), "bucket", "left_semi").select("node", "class").distinct()
+    rest = _prefix_pairs(apart, sets, percent).join(stars, ["a", "b"], "left_anti")
     classes = connected_components(classes.toDF("a", "b").union(_confirmed(rest, sets, percent)))
 
     placed = nodes.select("node", "id").join(classes, "node", "left").select(
