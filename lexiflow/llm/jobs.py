@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexiflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from lexiflow.llm.decontamination import benchmark_hits
 from lexiflow.llm.near_duplicates import near_duplicates
+from lexiflow.llm.secret_scan import find_secrets, fit_string_model, ordinary_identifiers, random_strings
 from lexiflow.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
 
@@ -31,6 +32,21 @@ def byte_ranks() -> dict[bytes, int]:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts by rule and a digest of the rules' spans."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, fit_string_model(random_strings(spark), ordinary_identifiers(docs)))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    by_rule = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(_span_list(by_rule).cast("binary"), 256).alias("base_sha256"),
+                        _span_list(F.col("secrets")).alias("spans"))
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and give a digest of both."""
     ranks = byte_ranks()
