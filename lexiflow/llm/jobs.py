@@ -12,11 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from lexiflow.llm.chat_format import canonical_turns, format_turns, read_spans, read_turns
 from lexiflow.llm.decontamination import benchmark_hits
 from lexiflow.llm.near_duplicates import near_duplicates
 from lexiflow.llm.secret_scan import find_secrets, fit_string_model, ordinary_identifiers, random_strings
 from lexiflow.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
+from lexiflow.llm.url_filter import judge_urls
+
+# Hosts and folders judged by hand; the longest fitting rule decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -76,3 +82,35 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations given one turn a row, and give digests of what reads back from the result.
+
+    ``turns`` has ``conv_id, turn, role, text``.  Turns of a conversation are
+    ordered by number, equal numbers by role and text; repeated rows stay.
+    """
+    ordered = F.transform(F.sort_array(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
+                                                               F.coalesce("text", F.lit("")).alias("content")))),
+                          lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content")))
+    records = turns.groupBy("conv_id").agg(F.to_variant_object(F.struct(ordered.alias("messages"))).alias("record"))
+    read = format_turns(canonical_turns(records)).select(
+        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+        read_spans(F.col("formatted"), F.col("loss_spans")).alias("learned"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or by its host's reputation.
+
+    A page counts as bad when the labels mark the record of its id as toxic or of low quality.
+    """
+    labels = table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("page_id")).agg(
+        F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    pages = table(spark, tables_dir, "pages").select("page_id", "url").join(labels, "page_id", "left")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
