@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexiflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from lexiflow.llm.chat_format import canonical_turns, format_turns, read_spans, read_turns
 from lexiflow.llm.decontamination import benchmark_hits
+from lexiflow.llm.line_quality import line_quality
 from lexiflow.llm.near_duplicates import near_duplicates
 from lexiflow.llm.secret_scan import find_secrets, fit_string_model, ordinary_identifiers, random_strings
 from lexiflow.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
@@ -114,3 +115,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
     pages = table(spark, tables_dir, "pages").select("page_id", "url").join(labels, "page_id", "left")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it stays; its source is its host."""
+    return line_quality(table(spark, tables_dir, "documents"))
