@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexiflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from lexiflow.llm.chat_format import canonical_turns, format_turns, read_spans, read_turns
 from lexiflow.llm.decontamination import benchmark_hits
+from lexiflow.llm.languages import fit_languages, label_languages
 from lexiflow.llm.line_quality import line_quality
 from lexiflow.llm.near_duplicates import near_duplicates
 from lexiflow.llm.secret_scan import find_secrets, fit_string_model, ordinary_identifiers, random_strings
@@ -120,3 +121,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document, and whether it stays; its source is its host."""
     return line_quality(table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with a model that never saw a fifth of them."""
+    docs, held_out = table(spark, tables_dir, "documents"), F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False))
+    model = fit_languages(docs.where(~held_out).select("text", "lang"))
+    return label_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
