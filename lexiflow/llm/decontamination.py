@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.llm.id_filter import key_filter
@@ -75,22 +75,9 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(cut, "item string, length bigint, windows array<bigint>, prints array<bigint>")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
-    """Document words that repeat a passage of a benchmark item.
-
-    Words are runs of ASCII letters and digits (letters folded) and non-ASCII
-    characters.  A passage is ``window`` consecutive words of an item, or a
-    whole item that is shorter.
-
-    Returns one row per document row: ``<id_col>, n_words, n_hit`` (words
-    inside any occurrence of a passage), ``n_items`` and ``items`` (ids, as
-    sorted strings, of items with an occurring passage) and ``spans`` (merged
-    hit spans as word offsets, end exclusive).  A null text has no words, and
-    a text or item without words hits nothing.  Repeated document rows each get their row;
-    repeated items count once.  Items without an id hit words but are not
-    listed.  Other columns are ignored.
-    """
+def _scanned(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str,
+             window: int) -> tuple[DataFrame, DataFrame]:
+    """``id, row_key, n_words`` of all rows, and ``row_key, spans, n_items, items`` of those with hits."""
     if window <= GRAM:
         raise ValueError(f"window must be over {GRAM} words")
     items = materialize(_item_windows(
@@ -123,7 +110,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
     hit_type = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("window", pa.int64())]))
     scanned = materialize(
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row_key"),
+        docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col).alias("row_key"),
                     F.col(text_col).alias("text"))
         .mapInArrow(scan, f"id {dict(docs.dtypes)[id_col]}, row_key bigint, n_words bigint, "
                           "hits array<struct<start:bigint,length:bigint,window:bigint>>"), "document-windows")
@@ -143,9 +130,41 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                   greatest(element_at(done, -1).end, s.start + s.length) as end))),
            concat(done, array(struct(s.start as start, s.start + s.length as end)))))""")
     found = materialize(spans.select("row_key", merged.alias("spans")).join(names, "row_key"), "hits")
+    return scanned, found
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(id_col, text_col)
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
+    """Document words that repeat a passage of a benchmark item.
+
+    Words are runs of ASCII letters and digits (letters folded) and non-ASCII
+    characters.  A passage is ``window`` consecutive words of an item, or a
+    whole item that is shorter.
+
+    Returns one row per document row: ``<id_col>, n_words, n_hit`` (words
+    inside any occurrence of a passage), ``n_items`` and ``items`` (ids, as
+    sorted strings, of items with an occurring passage) and ``spans`` (merged
+    hit spans as word offsets, end exclusive).  A null text has no words, and
+    a text or item without words hits nothing.  Repeated document rows each get their row;
+    repeated items count once.  Items without an id hit words but are not
+    listed.  Other columns are ignored.
+    """
+    scanned, found = _scanned(docs, benchmark, id_col, text_col, item_col, item_text_col, window)
     return (scanned.select("id", "row_key", "n_words").join(found, "row_key", "left")
             .select(F.col("id").alias(id_col), "n_words",
                     F.expr("coalesce(aggregate(spans, 0L, (n, s) -> n + s.end - s.start), 0L)").alias("n_hit"),
                     F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans")))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
+    """The rows of ``docs`` that repeat no passage of the benchmark, with all their columns."""
+    _, found = _scanned(docs, benchmark, id_col, text_col, item_col, item_text_col, window)
+    return (docs.withColumn("_row_key", _row_key(id_col, text_col))
+            .join(found.select(F.col("row_key").alias("_row_key")), "_row_key", "left_anti").drop("_row_key"))

@@ -15,6 +15,7 @@ from lexiflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from lexiflow.llm.chat_format import canonical_turns, format_turns, read_spans, read_turns
 from lexiflow.llm.decontamination import benchmark_hits
 from lexiflow.llm.languages import fit_languages, label_languages
+from lexiflow.llm.license_scan import find_licenses
 from lexiflow.llm.line_quality import line_quality
 from lexiflow.llm.near_duplicates import near_duplicates
 from lexiflow.llm.secret_scan import find_secrets, fit_string_model, ordinary_identifiers, random_strings
@@ -129,3 +130,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out).select("text", "lang"))
     return label_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses named or quoted in every document, with the best coverage."""
+    found = find_licenses(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licenses").cast("bigint").alias("n_licenses"),
+                        F.array_sort(F.array_distinct("licenses.license")).alias("licenses"),
+                        F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("coverage"))

@@ -169,24 +169,14 @@ def _prefix_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Class of near-duplicate texts for each row.
+def _row_key(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(id_col, text_col)
 
-    Two texts are linked when their sets of ``shingle_words``-word shingles
-    (ASCII letters folded, words between ASCII white space) share at least
-    ``percent`` per cent of their union; classes are the connected components.
 
-    Returns one row per input row: ``<id_col>, n_shingles, component_id,
-    kept``.  ``component_id`` is the smallest id of the class and ``kept``
-    says that the row holds it.  A text of fewer words than a shingle is one
-    shingle.  A null text or one without words has 0 shingles and is a class
-    of its own.  Repeated rows are all returned and share a class.  An id that
-    is null never names a class unless all its ids are null.  Other columns
-    are ignored; an empty table gives an empty result.
-    """
+def _classified(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
+    """``id, row_key, n_shingles, class, component_id`` of each row; class is null for an empty set."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
-                       F.xxhash64(id_col, text_col).alias("row_key"))
+                       _row_key(id_col, text_col).alias("row_key"))
     sketches = materialize(_sketches(docs, shingle_words), "sketches")
     nodes = materialize(sketches.where("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"),
@@ -214,9 +204,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = nodes.select("node", "id").join(classes, "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("class"))
     smallest = placed.groupBy("class").agg(F.min("id").alias("component_id"))
-    placed = materialize(placed.join(smallest, "class").select("node", "component_id"), "classes")
-    found = sketches.select("id", "n_shingles", "node")
-    return (found.where("node is not null").join(placed, "node").select("id", "n_shingles", "component_id")
-            .union(found.where("node is null").select("id", "n_shingles", "id"))
-            .select(F.col("id").alias(id_col), "n_shingles", "component_id",
-                    F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
+    placed = materialize(placed.join(smallest, "class").select("node", "class", "component_id"), "classes")
+    found = sketches.select("id", "row_key", "n_shingles", "node")
+    return (found.where("node is not null").join(placed, "node")
+            .select("id", "row_key", "n_shingles", "class", "component_id")
+            .union(found.where("node is null").select("id", "row_key", "n_shingles", "node", "id")))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Class of near-duplicate texts for each row.
+
+    Two texts are linked when their sets of ``shingle_words``-word shingles
+    (ASCII letters folded, words between ASCII white space) share at least
+    ``percent`` per cent of their union; classes are the connected components.
+
+    Returns one row per input row: ``<id_col>, n_shingles, component_id,
+    kept``.  ``component_id`` is the smallest id of the class and ``kept``
+    says that the row holds it.  A text of fewer words than a shingle is one
+    shingle.  A null text or one without words has 0 shingles and is a class
+    of its own.  Repeated rows are all returned and share a class.  An id that
+    is null never names a class unless all its ids are null.  Other columns
+    are ignored; an empty table gives an empty result.
+    """
+    rows = _classified(docs, id_col, text_col, shingle_words, percent)
+    return rows.select(F.col("id").alias(id_col), "n_shingles", "component_id",
+                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class, the row with the smallest id.
+
+    Rows that repeat an id with its text stay once.  Texts that are null or
+    without words have no duplicates.  All columns are kept.
+    """
+    rows = _classified(docs, id_col, text_col, shingle_words, percent)
+    first = (rows.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "row_key")).alias("row"))
+             .select("row.row_key").union(rows.where("class is null").select("row_key")).distinct())
+    return (docs.withColumn("_row_key", _row_key(id_col, text_col))
+            .join(materialize(first.toDF("_row_key"), "kept-rows"), "_row_key", "left_semi")
+            .dropDuplicates(["_row_key"]).drop("_row_key"))
