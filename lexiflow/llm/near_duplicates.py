@@ -34,7 +34,7 @@ from lexiflow.session import materialize
 
 BANDS, BAND_SLOTS = 24, 4
 SLOTS = BANDS * BAND_SLOTS
-COUNT_SLOTS = 1 << 20
+COUNT_SLOTS = 1 << 17
 SLOT_STARTS = np.array([-(-(k << 64) // SLOTS) for k in range(SLOTS)], dtype=np.uint64)
 PROBES = (mix(np.arange(1024 * SLOTS, dtype=np.uint64) + np.uint64(1)) % np.uint64(SLOTS)).astype(np.intp).reshape(1024, SLOTS)
 SLOT_WEIGHTS = np.array([pow(BASE, i, 1 << 64) for i in range(BAND_SLOTS)], dtype=np.uint64)
@@ -135,7 +135,7 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
     rows = (sets.select("shingles").mapInArrow(count, "slot bigint, n bigint")
             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    counts = np.zeros(COUNT_SLOTS, dtype=np.int32)
     counts[rows["slot"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy(dtype=np.int64)
     return counts
 
