@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.llm.columns import free_name
+
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -78,14 +80,14 @@ def canonical_turns(records: DataFrame, record_col: str = "record", turns_col: s
     the record is null or no layout has its field paths.  All rows and other
     columns are kept.
     """
-    record, found = F.col(record_col), F.lit(None).cast(TURNS)
+    paths, record, found = free_name(records, "paths"), F.col(record_col), F.lit(None).cast(TURNS)
     for layout in layouts:
-        found = F.when(F.col("_paths") == F.xxhash64(F.lit(layout.paths())), layout.read(record)).otherwise(found)
+        found = F.when(F.col(paths) == F.xxhash64(F.lit(layout.paths())), layout.read(record)).otherwise(found)
     roles = F.create_map(*(F.lit(x) for names in ROLES.items() for x in names))
     turns = F.transform(found, lambda t: F.struct(
         F.coalesce(F.try_element_at(roles, t["role"]), t["role"], F.lit("")).alias("role"),
         F.coalesce(t["text"], F.lit("")).alias("text")))
-    return records.drop(turns_col).withColumn("_paths", fingerprint(record)).withColumn(turns_col, turns).drop("_paths")
+    return records.drop(turns_col).withColumn(paths, fingerprint(record)).withColumn(turns_col, turns).drop(paths)
 
 
 def escape_marks(text: Column) -> Column:
@@ -107,9 +109,9 @@ def format_turns(df: DataFrame, turns_col: str = "turns", formatted_col: str = "
     marked = F.transform(turns_col, lambda t: F.struct(
         F.concat(F.lit("<turn "), F.url_encode(t["role"]), F.lit(">")).alias("opening"),
         escape_marks(t["text"]).alias("text"), (t["role"] == loss_role).alias("learned")))
-    closing = "</turn>"
+    closing, name = "</turn>", free_name(df, "marked")
     spans = F.aggregate(
-        "_marked", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")),
+        name, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")),
         lambda done, t: F.struct(
             (done["at"] + F.length(t["opening"]) + F.length(t["text"]) + len(closing)).alias("at"),
             F.when(t["learned"], F.array_append(done["spans"], F.struct(
@@ -117,8 +119,8 @@ def format_turns(df: DataFrame, turns_col: str = "turns", formatted_col: str = "
                 (done["at"] + F.length(t["opening"]) + F.length(t["text"])).alias("end"))))
             .otherwise(done["spans"]).alias("spans")),
         lambda done: done["spans"])
-    text = F.array_join(F.transform("_marked", lambda t: F.concat(t["opening"], t["text"], F.lit(closing))), "")
-    return df.withColumn("_marked", marked).withColumns({formatted_col: text, loss_col: spans}).drop("_marked")
+    text = F.array_join(F.transform(name, lambda t: F.concat(t["opening"], t["text"], F.lit(closing))), "")
+    return df.withColumn(name, marked).withColumns({formatted_col: text, loss_col: spans}).drop(name)
 
 
 def read_turns(formatted: Column) -> Column:

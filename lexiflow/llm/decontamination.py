@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.llm.columns import free_name
 from lexiflow.llm.id_filter import key_filter
 from lexiflow.llm.text_arrays import ALPHANUMERIC, FOLD_ASCII, ngram_hashes, span_hashes, text_bytes, word_bounds
 from lexiflow.session import materialize
@@ -166,5 +167,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
     """The rows of ``docs`` that repeat no passage of the benchmark, with all their columns."""
     _, found = _scanned(docs, benchmark, id_col, text_col, item_col, item_text_col, window)
-    return (docs.withColumn("_row_key", _row_key(id_col, text_col))
-            .join(found.select(F.col("row_key").alias("_row_key")), "_row_key", "left_anti").drop("_row_key"))
+    key = free_name(docs, "row_key")
+    return (docs.withColumn(key, _row_key(id_col, text_col))
+            .join(found.select(F.col("row_key").alias(key)), key, "left_anti").drop(key))

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.llm.columns import free_name
 from lexiflow.llm.components import connected_components
 from lexiflow.llm.id_filter import key_filter
 from lexiflow.llm.text_arrays import BASE, mix, shingle_set, text_bytes
@@ -242,6 +243,6 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = _classified(docs, id_col, text_col, shingle_words, percent)
     first = (rows.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "row_key")).alias("row"))
              .select("row.row_key").union(rows.where("class is null").select("row_key")).distinct())
-    return (docs.withColumn("_row_key", _row_key(id_col, text_col))
-            .join(materialize(first.toDF("_row_key"), "kept-rows"), "_row_key", "left_semi")
-            .dropDuplicates(["_row_key"]).drop("_row_key"))
+    key = free_name(docs, "row_key")
+    return (docs.withColumn(key, _row_key(id_col, text_col)).join(materialize(first.toDF(key), "kept-rows"), key, "left_semi")
+            .dropDuplicates([key]).drop(key))

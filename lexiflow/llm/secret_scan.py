@@ -56,10 +56,11 @@ def random_strings(spark: SparkSession, n: int = SAMPLE_STRINGS) -> DataFrame:
 
 def ordinary_identifiers(docs: DataFrame, text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> DataFrame:
     """``token``: tokens of at most ``max_docs`` texts, picked by their hash, without what the rules find."""
-    text = F.regexp_replace(F.col(text_col), f"{ASSIGNMENT}|{ACCESS_KEY}|{HEX}", " ")
-    picked = docs.select(text_col, F.xxhash64(text_col).alias("pick")).where(F.col(text_col).isNotNull())
-    return picked.orderBy("pick").limit(max_docs).select(
-        F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("token"))
+    text = F.regexp_replace(F.col("text"), f"{ASSIGNMENT}|{ACCESS_KEY}|{HEX}", " ")
+    docs = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("pick")).where("text is not null")
+    picked = docs.select("pick").distinct().orderBy("pick").limit(max_docs)
+    return (docs.join(F.broadcast(picked), "pick").groupBy("pick").agg(F.first("text").alias("text"))
+            .select(F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("token")))
 
 
 def fit_string_model(random: DataFrame, ordinary: DataFrame) -> StringModel:
@@ -121,7 +122,7 @@ def find_secrets(docs: DataFrame, model: StringModel, text_col: str = "text", se
     ``secrets_col`` is replaced.
     """
     text = F.col("_text")
-    docs = docs.drop(secrets_col).withColumn("_text", F.coalesce(text_col, F.lit("")))
+    docs = docs.drop(secrets_col).select(F.struct("*").alias("row"), F.coalesce(text_col, F.lit("")).alias("_text"))
     docs = docs.withColumns({f"_{kind}": match_spans(text, pattern) for kind, pattern in
                              zip(KINDS, (ASSIGNMENT, ACCESS_KEY, HEX, TOKEN))})
     value = lambda span: F.regexp_extract(_cut(text, span), ASSIGNMENT, 1)
@@ -135,7 +136,7 @@ def find_secrets(docs: DataFrame, model: StringModel, text_col: str = "text", se
     kinds = F.array(*map(F.lit, KINDS))
     secrets = F.transform(F.array_sort(spans_by_rank), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                      F.get(kinds, s["rank"]).alias("kind")))
-    return docs.withColumn(secrets_col, secrets).drop("_text", *(f"_{kind}" for kind in KINDS))
+    return docs.select("row.*", secrets.alias(secrets_col))
 
 
 def redact(text: Column, secrets: Column, mask: str = "<secret>") -> Column:

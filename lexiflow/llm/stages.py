@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm.byte_bpe import decode_ids, encode_texts
+from lexiflow.llm.columns import free_name
 from lexiflow.llm.decontamination import without_benchmark
 from lexiflow.llm.jobs import byte_ranks, table
 from lexiflow.llm.near_duplicates import keep_one_of_each
@@ -19,8 +20,9 @@ from lexiflow.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted to all labels, doesn't reject."""
-    scored = score_toxicity(docs, fit_toxicity(docs, table(spark, tables_dir, "labels")), score_col="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_SCORE).drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    scored = score_toxicity(docs, fit_toxicity(docs, table(spark, tables_dir, "labels")), score_col=score)
+    return scored.where(F.col(score) < TOXIC_SCORE).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,13 +38,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by ``<secret>`` and ``n_chars`` brought up to date."""
     model = fit_string_model(random_strings(spark), ordinary_identifiers(docs))
-    masked = find_secrets(docs, model, secrets_col="_secrets").withColumn("text", redact(F.col("text"), F.col("_secrets")))
+    secrets = free_name(docs, "secrets")
+    masked = find_secrets(docs, model, secrets_col=secrets).withColumn("text", redact(F.col("text"), F.col(secrets)))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
     ranks = byte_ranks()
-    encoded = decode_ids(encode_texts(docs, ranks, ids_col="ids"), ranks, ids_col="ids", text_col="_decoded")
+    encoded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
     return encoded.select("doc_id", "lang", "source", F.expr("length(ids) div 4").alias("n_tokens"), "ids",
-                          (F.col("_decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))

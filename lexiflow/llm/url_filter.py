@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.llm.columns import free_name
 from lexiflow.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -117,10 +118,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url", ba
     url = F.col(url_col)
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url)})
     pages = pages.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    blocks = free_name(pages, "blocks")
     blocked = materialize(host_reputations(pages, bad_col=bad_col).where(F.col("bound") > max_bad_share)
-                          .select("host", F.lit("block").alias("_reputation")), "blocked-hosts")
+                          .select("host", F.lit("block").alias(blocks)), "blocked-hosts")
     verdicts = F.create_map(*(F.lit(x) for rule in rules.items() for x in rule)) if rules else F.lit(None)
     by_rule = F.get(F.filter(F.map_entries(verdicts), lambda e: e["key"] == F.col("rule")), F.lit(0))["value"] if rules \
         else F.lit(None).cast("string")
     return (pages.drop("verdict").join(blocked, "host", "left")
-            .withColumn("verdict", F.coalesce(by_rule, "_reputation", F.lit("allow"))).drop("_reputation"))
+            .withColumn("verdict", F.coalesce(by_rule, blocks, F.lit("allow"))).drop(blocks))
