@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 
 # The vocabulary's published split pattern: merges never cross the border of a match.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 250_000
-MAX_PIECES = 400_000
+MAX_STATES = 200_000
+MAX_PIECES = 300_000
 PIECE_CHARS = 64
 DECODE_BLOCK = 1 << 16
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -185,9 +185,9 @@ def decode_stream(ids: np.ndarray, tokens: TokenBytes) -> Iterator[str]:
     yield decoder.decode(b"", final=True)
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, make) -> DataFrame:
-    """``df`` with a column computed from another by a function of Arrow arrays."""
-    kept = [c for c in df.columns if c != target]
+def _with_columns(df: DataFrame, source: str, targets: dict[str, T.DataType], make) -> DataFrame:
+    """``df`` with columns computed from another by a function from an Arrow array to a list of them."""
+    kept = [c for c in df.columns if c not in targets]
     frame = df.select(*(f"`{c}`" for c in kept))
 
     def add(batches):
@@ -195,10 +195,22 @@ def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, make
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 rows = batch.slice(at, BATCH_ROWS)
-                yield pa.RecordBatch.from_arrays([*rows.columns, convert(rows.column(kept.index(source)))],
-                                                 [*kept, target])
+                yield pa.RecordBatch.from_arrays([*rows.columns, *convert(rows.column(kept.index(source)))],
+                                                 [*kept, *targets])
 
-    return frame.mapInArrow(add, T.StructType([*frame.schema, T.StructField(target, kind)]))
+    return frame.mapInArrow(add, T.StructType([*frame.schema, *(T.StructField(*t) for t in targets.items())]))
+
+
+def _encoder(ranks: dict[bytes, int]):
+    import regex
+    split, packed = regex.compile(PIECE_PATTERN).findall, _piece_ids(ranks)
+    return lambda texts: pa.array([b"".join(map(packed.__getitem__, split(t.as_py() or ""))) for t in texts], pa.binary())
+
+
+def _decoder(ranks: dict[bytes, int]):
+    tokens = TokenBytes(ranks)
+    return lambda column: pa.array(
+        ["".join(decode_stream(np.frombuffer(ids.as_py() or b"", dtype="<u4"), tokens)) for ids in column], pa.string())
 
 
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -211,12 +223,10 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        import regex
-        split, packed = regex.compile(PIECE_PATTERN).findall, _piece_ids(shared.value)
-        return lambda texts: pa.array(
-            [b"".join(map(packed.__getitem__, split(t.as_py() or ""))) for t in texts], pa.binary())
+        encode = _encoder(shared.value)
+        return lambda texts: [encode(texts)]
 
-    return _with_column(df, text_col, ids_col, T.BinaryType(), make)
+    return _with_columns(df, text_col, {ids_col: T.BinaryType()}, make)
 
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -224,9 +234,23 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", tex
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        tokens = TokenBytes(shared.value)
-        return lambda column: pa.array(
-            ["".join(decode_stream(np.frombuffer(ids.as_py() or b"", dtype="<u4"), tokens)) for ids in column],
-            pa.string())
+        decode = _decoder(shared.value)
+        return lambda column: [decode(column)]
+
+    return _with_columns(df, ids_col, {text_col: T.StringType()}, make)
+
+
+def encode_and_decode(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids",
+                      decoded_col: str = "decoded") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass, to check ids while they are at hand."""
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
+
+    def make():
+        encode, decode = _encoder(shared.value), _decoder(shared.value)
+
+        def both(texts):
+            ids = encode(texts)
+            return [ids, decode(ids)]
+        return both
 
-    return _with_column(df, ids_col, text_col, T.StringType(), make)
+    return _with_columns(df, text_col, {ids_col: T.BinaryType(), decoded_col: T.StringType()}, make)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from lexiflow.llm.byte_bpe import encode_and_decode, read_ranks
 from lexiflow.llm.chat_format import canonical_turns, format_turns, read_spans, read_turns
 from lexiflow.llm.decontamination import benchmark_hits
 from lexiflow.llm.languages import fit_languages, label_languages
@@ -58,9 +58,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and give a digest of both."""
-    ranks = byte_ranks()
-    ids = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
-    return decode_ids(ids, ranks).select(
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, byte_ranks()).select(
         "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm.byte_bpe import decode_ids, encode_texts
+from lexiflow.llm.byte_bpe import encode_and_decode
 from lexiflow.llm.columns import free_name
 from lexiflow.llm.decontamination import without_benchmark
 from lexiflow.llm.jobs import byte_ranks, table
@@ -45,7 +45,6 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
-    ranks = byte_ranks()
-    encoded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    encoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), byte_ranks())
     return encoded.select("doc_id", "lang", "source", F.expr("length(ids) div 4").alias("n_tokens"), "ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
