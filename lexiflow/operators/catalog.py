@@ -30,7 +30,7 @@ def file_path(dir_col: str = "dir", name_col: str = "file_name") -> Column:
 def folder_ok(root: str = CORPUS_ROOT) -> Column:
     """The folder is the root plus exactly one non-empty segment."""
     prefix = root.rstrip("/") + "/"
-    rest = F.substring(normalized_dir(), len(prefix) + 1, 1 << 30)
+    rest = F.substr(normalized_dir(), F.lit(len(prefix) + 1))
     return (F.startswith(normalized_dir(), F.lit(prefix))
             & (F.length(rest) > 0) & (F.instr(rest, "/") == 0))
 

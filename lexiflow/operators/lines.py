@@ -34,7 +34,8 @@ def corpus_lines(file_lines: DataFrame, files: DataFrame, attrs: tuple[str, ...]
         lines = lines.join(files.select("file_id", *attrs), "file_id", "inner")
     else:
         lines = lines.join(files.select("file_id"), "file_id", "left_semi")
-    return first_delivery(lines).drop("loaded_at")
+    # Dealt out by line, not by file: a join above may have left all lines of a very large file in one task.
+    return first_delivery(lines.repartition("file_id", "line_no")).drop("loaded_at")
 
 
 def first_delivery(lines: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def line_pieces(lines: DataFrame, text_col: str = "line") -> DataFrame:
     keep = [c for c in lines.columns if c != text_col]
     line = F.col(text_col)
     unbommed = F.when((F.col("line_no") == 1) & F.startswith(line, F.lit(BOM)),
-                      F.substring(line, 2, 1 << 30)).otherwise(line)
+                      F.substr(line, F.lit(2))).otherwise(line)
     return (lines.where(line.isNotNull())
             .select(*keep, F.posexplode(F.split(unbommed, "\r", -1)).alias("pos", "text"))
             .withColumn("piece_no", (F.col("pos") + 1).cast("int"))

@@ -15,17 +15,6 @@ from pyspark.sql import functions as F
 
 from lexiflow.session import materialize
 
-# Most distinct labels a classifier will score (labels shape the plan).
-MAX_LABELS = 1000
-
-
-def _labels(model_priors: DataFrame) -> list:
-    rows = model_priors.select("label").orderBy("label").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
-    return [r.label for r in rows]
-
-
 def train_naive_bayes(doc_counts: DataFrame, doc_labels: DataFrame, alpha: float = 1.0
                       ) -> tuple[DataFrame, DataFrame]:
     """Multinomial naive Bayes from (doc, word, cnt) and (doc, label).
@@ -46,28 +35,32 @@ def train_naive_bayes(doc_counts: DataFrame, doc_labels: DataFrame, alpha: float
                       F.log(F.col("docs") / all_docs).alias("log_prior"),
                       F.log(F.lit(alpha) / denom).alias("log_unseen"),
                       denom.alias("_denom")))
-    words = (per_word.join(F.broadcast(priors.select("label", "_denom", "log_unseen")), "label")
+    words = (per_word.join(priors.select("label", "_denom", "log_unseen"), "label")
              .select("label", "word",
                      (F.log((F.col("n") + F.lit(alpha)) / F.col("_denom")) - F.col("log_unseen")).alias("gain")))
     return words, priors.drop("_denom")
 
 
 def predict_naive_bayes(doc_counts: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Most probable label per doc: ``doc, label, score``; ties go to the smaller label."""
+    """Most probable label per doc: ``doc, label, score``; ties go to the smaller label.
+
+    A label competes for a doc when they share a word.  A doc that shares no
+    word with any label gets the most frequent one.
+    """
     words, priors = model
     known = doc_counts.join(words.select("word").distinct(), "word", "left_semi")
     totals = known.groupBy("doc").agg(F.sum("cnt").alias("total"))
-    labels = _labels(priors)
-    base = (totals.select("doc", "total", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
-            .join(F.broadcast(priors), "label")
-            .select("doc", "label", (F.col("log_prior") + F.col("total") * F.col("log_unseen")).alias("base")))
     gains = (known.join(words, "word").groupBy("doc", "label")
              .agg(F.sum(F.col("cnt") * F.col("gain")).alias("gain")))
-    scored = (base.join(gains, ["doc", "label"], "left")
-              .withColumn("score", F.col("base") + F.coalesce(F.col("gain"), F.lit(0.0))))
-    best = Window.partitionBy("doc").orderBy(F.col("score").desc(), F.col("label").asc())
-    return (scored.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-            .select("doc", "label", "score"))
+    scored = gains.join(totals, "doc").join(priors, "label").withColumn(
+        "score", F.col("log_prior") + F.col("total") * F.col("log_unseen") + F.col("gain"))
+    best = scored.groupBy("doc").agg(F.min(F.struct((-F.col("score")).alias("cost"), "label")).alias("best"))
+    usual = priors.orderBy(F.desc("log_prior"), "label").first()
+    if usual is None:
+        raise ValueError("no labelled documents to learn from")
+    return doc_counts.select("doc").distinct().join(best, "doc", "left").select(
+        "doc", F.coalesce("best.label", F.lit(usual.label)).alias("label"),
+        F.coalesce(-F.col("best.cost"), F.lit(usual.log_prior)).alias("score"))
 
 
 def tfidf_vectors(doc_counts: DataFrame) -> DataFrame:
@@ -81,12 +74,13 @@ def tfidf_vectors(doc_counts: DataFrame) -> DataFrame:
             .select("doc", "word", (F.col("w") / F.col("norm")).alias("w")))
 
 
-def spherical_kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 17) -> DataFrame:
+def spherical_kmeans(vectors: DataFrame, k: int, seed: int = 17) -> DataFrame:
     """Cluster unit vectors by cosine similarity: ``doc, cluster, similarity``.
 
     Initial centroids are the k docs with the smallest seeded hash; each
     round assigns every doc to its most similar centroid (ties to the
-    smaller cluster id) and recomputes centroids as normalized means.
+    smaller cluster id) and recomputes centroids as normalized means, until
+    no doc changes its cluster.  A doc unlike all centroids is in cluster 0.
     """
     vectors = materialize(vectors, "kmeans_vectors")
     docs = vectors.select("doc").distinct()
@@ -94,41 +88,53 @@ def spherical_kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int
              .withColumn("cluster", (F.row_number().over(Window.orderBy("_h", "doc")) - 1).cast("int"))
              .select("doc", "cluster"))
     centroids = vectors.join(seeds, "doc").select("cluster", "word", F.col("w").alias("c"))
-    assigned = None
-    for _ in range(iterations):
+    before = None
+    while True:
         sims = (vectors.join(centroids, "word").groupBy("doc", "cluster")
                 .agg(F.sum(F.col("w") * F.col("c")).alias("similarity")))
         best = Window.partitionBy("doc").orderBy(F.col("similarity").desc(), F.col("cluster").asc())
-        assigned = (sims.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-                    .select("doc", "cluster", "similarity"))
+        assigned = materialize(sims.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+                               .select("doc", "cluster", "similarity"), "kmeans_clusters")
+        # Rounded sums of similarity never fall, so the rounds end even if two assignments alternate.
+        now = assigned.agg(F.bit_xor(F.xxhash64("doc", "cluster")).alias("key"), F.sum("similarity").alias("fit")).first()
+        if before is not None and (now.key == before.key or now.fit <= before.fit * (1 + 1e-9)):
+            break
+        before = now
         members = vectors.join(assigned.select("doc", "cluster"), "doc")
         summed = members.groupBy("cluster", "word").agg(F.sum("w").alias("c"))
         norm = summed.groupBy("cluster").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
-        centroids = materialize(summed.join(F.broadcast(norm), "cluster")
+        centroids = materialize(summed.join(norm, "cluster")
                                 .select("cluster", "word", (F.col("c") / F.col("norm")).alias("c")),
                                 "kmeans_centroids")
     unmatched = docs.join(assigned, "doc", "left_anti").select(
-        "doc", F.lit(None).cast("int").alias("cluster"), F.lit(0.0).alias("similarity"))
+        "doc", F.lit(0).alias("cluster"), F.lit(0.0).alias("similarity"))
     return assigned.unionByName(unmatched)
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank over an undirected graph: ``node, score``.
+def page_rank(members: DataFrame, tolerance: float = 1e-3, damping: float = 0.85) -> DataFrame:
+    """PageRank of nodes that occur together in groups: ``node, score``.
 
-    ``edges`` (``src, dst, weight``) lists every edge in both directions, so
-    every node has out-edges and no rank mass is lost; scores sum to 1.
-    Each round is one join of the transition table with the ranks and one
-    aggregate per node, written as a table to keep the lineage short.
+    ``members`` has ``group, node, n``: how often a node occurs in a group.  Two
+    nodes are linked by every pair of their occurrences in one group.  No pair
+    is ever built: rank flows from nodes to their groups and back, less what a
+    node would get from itself.  Nodes that never meet another one are left
+    out; scores sum to 1.  Rounds go on until all scores together change by
+    less than ``tolerance``.
     """
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = materialize(
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")), "rank_links")
-    nodes = links.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
-    ranks = nodes.withColumn("score", F.lit(1.0 / n))
-    for _ in range(iterations):
-        flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
-        ranks = flow.select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("score"))
-        ranks = materialize(ranks, "ranks")
-    return ranks
+    size = F.sum("n").over(Window.partitionBy("group"))
+    members = materialize(members.withColumn("size", size).where("size > n"), "rank_members")
+    nodes = materialize(members.groupBy("node").agg(
+        F.sum(F.col("n") * (F.col("size") - F.col("n"))).alias("links")), "rank_nodes")
+    count = nodes.count()
+    if not count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    ranks, change = nodes.withColumn("score", F.lit(1.0 / count)), 1.0
+    while change >= tolerance:
+        given = members.join(ranks, "node").withColumn("gift", F.col("n") * F.col("score") / F.col("links"))
+        met = given.withColumn("gifts", F.sum("gift").over(Window.partitionBy("group")))
+        inflow = met.groupBy("node").agg(F.sum(F.col("n") * (F.col("gifts") - F.col("gift"))).alias("inflow"))
+        ranks = materialize(ranks.withColumnRenamed("score", "before").join(inflow, "node").select(
+            "node", "links", "before", ((1 - damping) / count + damping * F.col("inflow")).alias("score")), "ranks")
+        change = ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+        ranks = ranks.drop("before")
+    return ranks.select("node", "score")

@@ -29,7 +29,7 @@ from lexiflow.session import materialize
 SUMMARY_SCHEMA = "word string, cnt long, taken long"
 
 
-def _summarize(counters: int):
+def _summarize(counters: int, spare: int):
     """The per-partition summary step.
 
     Built as a closure over plain pandas so that executors need only pandas,
@@ -41,10 +41,12 @@ def _summarize(counters: int):
         for batch in batches:
             counts = batch["word"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # lower every counter by the (counters+1)-th largest, drop the non-positive
+            if len(summary) > counters + spare:
+                # lower every counter by the (counters+1)-th largest; a few of those used up stay as zeros,
+                # as no other word can have a larger count than they may have had
                 cut = int(summary.nlargest(counters + 1).iloc[-1])
-                summary = summary[summary > cut] - cut
+                lowered = summary - cut
+                summary = pd.concat([lowered[lowered > 0], 0 * lowered[lowered <= 0].nlargest(spare)])
                 taken += cut
         out = pd.DataFrame({"word": summary.index.astype(object), "cnt": summary.values.astype("int64"),
                             "taken": 0})
@@ -53,12 +55,13 @@ def _summarize(counters: int):
     return run
 
 
-def frequent_words(words: DataFrame, counters: int = 2047, word_col: str = "word") -> DataFrame:
+def frequent_words(words: DataFrame, counters: int = 2047, word_col: str = "word", spare: int = 100) -> DataFrame:
     """Over-estimated counts ``est_cnt`` of the words kept by the summary.
 
-    Every word whose true count exceeds N / (counters + 1) is present.
+    Every word whose true count exceeds N / (counters + 1) is present, and at
+    least ``spare`` words are (all, if there are fewer).
     """
-    summaries = words.select(F.col(word_col).alias("word")).mapInPandas(_summarize(counters), SUMMARY_SCHEMA)
+    summaries = words.select(F.col(word_col).alias("word")).mapInPandas(_summarize(counters, spare), SUMMARY_SCHEMA)
     # The merged summaries hold at most ``counters`` rows per input partition;
     # staging them once lets both the slack and the estimates read the result
     # instead of running the text pipeline twice.
@@ -66,7 +69,7 @@ def frequent_words(words: DataFrame, counters: int = 2047, word_col: str = "word
         summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("taken").alias("taken")),
         "frequent-words")
     slack = merged.where(F.col("word").isNull()).select(F.coalesce(F.sum("taken"), F.lit(0))).scalar()
-    return (merged.where(F.col("word").isNotNull() & (F.col("cnt") > 0))
+    return (merged.where(F.col("word").isNotNull())
             .select("word", (F.col("cnt") + slack).cast("long").alias("est_cnt")))
 
 

@@ -3,7 +3,7 @@ topic clusters of files, and word centrality in the co-occurrence graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.operators.counts import count_words
@@ -15,12 +15,7 @@ from lexiflow.plans.reports import file_counts
 
 # Files with fewer word occurrences than this get no language prediction.
 MIN_WORDS_FOR_LANGUAGE = 20
-# Number of topic clusters and refinement rounds.
 TOPIC_CLUSTERS = 8
-TOPIC_ROUNDS = 10
-# Words up to this many positions apart on a piece are linked.
-COOCCURRENCE_WINDOW = 2
-RANK_ROUNDS = 20
 
 
 def _doc_counts(per_file: DataFrame) -> DataFrame:
@@ -63,33 +58,19 @@ def collection_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def file_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Group current files into topic clusters by spherical k-means on tf-idf vectors."""
-    vectors = tfidf_vectors(_doc_counts(file_counts(Corpus(spark, root))))
-    return spherical_kmeans(vectors, TOPIC_CLUSTERS, TOPIC_ROUNDS).select(
-        F.col("doc").alias("file_id"), "cluster", "similarity")
-
-
-def cooccurrence_edges(occurrences: DataFrame, window: int = COOCCURRENCE_WINDOW) -> DataFrame:
-    """Directed edges both ways between words at most ``window`` kept positions apart.
-
-    Each occurrence links only to its next ``window - 1`` neighbours on the
-    same piece, so the edge count is linear in the number of occurrences.
-    """
-    order = Window.partitionBy("file_id", "line_no", "piece_no").orderBy("token_no")
-    nexts = [F.lead("word", i).over(order) for i in range(1, window)]
-    pairs = (occurrences.select("word", F.array(*nexts).alias("_next"))
-             .select("word", F.explode("_next").alias("other"))
-             .where(F.col("other").isNotNull() & (F.col("other") != F.col("word"))))
-    one_way = pairs.groupBy("word", "other").agg(F.count(F.lit(1)).alias("n"))
-    both = one_way.unionByName(one_way.select(F.col("other").alias("word"), F.col("word").alias("other"), "n"))
-    return both.groupBy(F.col("word").alias("src"), F.col("other").alias("dst")).agg(
-        F.sum("n").cast("double").alias("weight"))
+    c = Corpus(spark, root)
+    clusters = spherical_kmeans(tfidf_vectors(_doc_counts(file_counts(c))), TOPIC_CLUSTERS)
+    # Files without words are in the first cluster, like files unlike all clusters.
+    return c.files().select("file_id").join(clusters.withColumnRenamed("doc", "file_id"), "file_id", "left").select(
+        "file_id", F.coalesce("cluster", F.lit(0)).alias("cluster"), F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
 
 
 def word_cooccurrence_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Words ranked by PageRank centrality in the co-occurrence graph of the corpus."""
+    """Words ranked by PageRank centrality; all words on a line are linked with each other."""
     c = Corpus(spark, root)
     occurrences = c.words(positions=True)
-    scores = page_rank(cooccurrence_edges(occurrences), RANK_ROUNDS)
+    scores = page_rank(occurrences.groupBy(F.struct("file_id", "line_no", "piece_no").alias("group"),
+                                           F.col("word").alias("node")).agg(F.count("*").alias("n")))
     counts = count_words(occurrences)
     ranked = positions(scores.withColumnRenamed("node", "word"), pos_col="rnk", count_col="score")
     return ranked.join(counts, "word").select("word", "score", "cnt", "rnk")

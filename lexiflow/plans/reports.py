@@ -22,9 +22,6 @@ from lexiflow.plans.corpus import TOP_K, Corpus, month_start
 AS_OF = "2025-01-01 00:00:00"
 REFRESH_SINCE = "2025-06-01 00:00:00"
 
-# Most stop lists one comparison report will branch over.
-MAX_LISTS = 100
-
 
 # ---------------------------------------------------------------- corpus-wide
 
@@ -104,24 +101,17 @@ def union_collections_corpus(spark: SparkSession, root: str) -> DataFrame:
 def stop_list_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Corpus top 100 under every stop list, ``rnk`` per list.
 
-    The text is cleaned, tokenized and counted once without any stop list;
-    removing a list's entries from the tokens equals removing them from the
-    vocabulary, so each list is one anti-join on the counts.  The lists are
-    a small fixed table; their names shape the plan (one branch per list),
-    and the branches share the single counting exchange.
+    The text is counted once without any stop list.  Each word then goes to
+    every list that does not hold it, and one ranking by list follows.
     """
     c = Corpus(spark, root)
-    counts = count_words(c.words(stop=None))
-    entries = c.table("stop_words").select("list_name", "word").distinct()
-    names = [r.list_name for r in entries.select("list_name").distinct().orderBy("list_name")
-             .limit(MAX_LISTS + 1).collect()]
-    if len(names) > MAX_LISTS:
-        raise ValueError(f"more than {MAX_LISTS} stop lists")
-    frames = []
-    for name in names:
-        kept = counts.join(entries.where(F.col("list_name") == name).select("word"), "word", "left_anti")
-        frames.append(top_words(kept, TOP_K).withColumn("list_name", F.lit(name)))
-    return union_corpora(*frames).select("list_name", "word", "cnt", "rnk")
+    entries = c.table("stop_words").select("list_name", "word")
+    holding = entries.groupBy("word").agg(F.collect_set("list_name").alias("held_by"))
+    names = F.array(*(F.lit(r.list_name) for r in entries.select("list_name").distinct().orderBy("list_name").collect()))
+    free = F.array_except(names, F.coalesce("held_by", F.array().cast("array<string>")))
+    counts = count_words(c.words(stop=None)).join(holding, "word", "left")
+    return top_words_by(counts.select(F.explode(free).alias("list_name"), "word", "cnt"), ["list_name"], TOP_K).select(
+        "list_name", "word", "cnt", "rnk")
 
 
 # ---------------------------------------------------------------- per file

@@ -31,13 +31,12 @@ TARGET_SCHEMA = StructType([
 
 # Snapshot folders are numbered; a snapshot is complete once its marker exists.
 SNAPSHOT = "snapshot={:08d}"
-MAX_SNAPSHOTS = 100_000
 
 
 def _snapshots(spark: SparkSession, target: str) -> tuple[int | None, int]:
     """(newest complete snapshot or None, first unused snapshot number)."""
     n, complete = 0, None
-    while n < MAX_SNAPSHOTS and path_exists(spark, f"{target}/{SNAPSHOT.format(n)}"):
+    while path_exists(spark, f"{target}/{SNAPSHOT.format(n)}"):
         if path_exists(spark, f"{target}/{SNAPSHOT.format(n)}/_SUCCESS"):
             complete = n
         n += 1

@@ -26,24 +26,21 @@ def read_corpus(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataF
     is missing or no file matches.  Names starting with '_' or '.' are
     skipped by Spark's file listing.
     """
-    base = folder.rstrip("/")
+    base, tail = folder.rstrip("/"), _path_part(folder.rstrip("/"))
+    # Matches of the glob are the folder's files and the files of sub-folders
+    # named like ``x.txt``; only the former have the folder as their parent.
     try:
         lines = spark.read.text(f"{base}/*{suffix}")
-        files = lines.inputFiles()
+        names = spark.read.format("binaryFile").load(f"{base}/*{suffix}").select("path")
     except AnalysisException as err:
         raise CorpusNotFound(f"no file matching *{suffix} in {folder!r}") from err
-    tail = _path_part(base)
-    direct = [f for f in files if _path_part(f.rsplit("/", 1)[0]).endswith(tail)]
-    if not direct:
+    if names.where(F.endswith(F.regexp_replace("path", "/[^/]*$", ""), F.lit(tail))).isEmpty():
         raise CorpusNotFound(f"no file matching *{suffix} directly in {folder!r}")
-    # Matches of the glob are the folder's files and the files of sub-folders
-    # named like ``x.txt``; only the former have the folder as their parent.
-    parent = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-    name = F.col("_metadata.file_name")
-    return (lines.select(parent.alias("_parent"), name.alias("_name"), F.col("value"))
-            .where(F.endswith(F.col("_parent"), F.lit(tail)))
-            .select(F.url_decode(F.replace(F.col("_name"), F.lit("+"), F.lit("%2B"))).alias("doc"),
-                    F.make_valid_utf8(F.col("value")).alias("text")))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return (lines.select(F.regexp_replace(path, "/[^/]*$", "").alias("_parent"),
+                         F.regexp_extract(path, "[^/]*$", 0).alias("doc"), "value")
+            .where(F.endswith("_parent", F.lit(tail)))
+            .select("doc", F.make_valid_utf8(F.col("value")).alias("text")))
 
 
 def _path_part(path: str) -> str:

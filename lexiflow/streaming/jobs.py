@@ -187,26 +187,30 @@ def start_daily_word_counts(c: Corpus, lines: DataFrame, run: StreamRun, **trigg
 
 # ---------------------------------------------------------------- late lines
 
-LATE_SCHEMA = StructType([StructField("file_id", LongType()), StructField("late_lines", LongType()),
-                          StructField("max_delay_s", LongType())])
+ARRIVAL_SCHEMA = StructType([
+    StructField("file_id", LongType()), StructField("line_no", LongType()),
+    StructField("modified_at", TimestampNTZType()), StructField("arrived", TimestampNTZType())])
 
 
-def late_lines_log(run: StreamRun) -> UpsertLog:
-    return UpsertLog(run.table(), ["file_id"], LATE_SCHEMA)
+def arrivals_log(run: StreamRun) -> UpsertLog:
+    return UpsertLog(run.table(), ["file_id", "line_no"], ARRIVAL_SCHEMA)
 
 
-def start_late_lines(c: Corpus, lines: DataFrame, run: StreamRun, lateness: str = "24 hours",
-                     **trigger) -> StreamingQuery:
-    """Per file, lines whose first delivery came more than ``lateness`` after modification."""
+def start_line_arrivals(c: Corpus, lines: DataFrame, run: StreamRun, **trigger) -> StreamingQuery:
+    """Keep the earliest delivery of every corpus line, also when a later one is read first."""
     files = c.files().select("file_id", "modified_at")
-    first = first_arrivals(lines.select("file_id", "line_no", "loaded_at"), files, ("modified_at",))
-    delay = F.expr("(unix_micros(cast(loaded_at AS timestamp)) - "
+    first = lines.join(files, "file_id").groupBy("file_id", "line_no", "modified_at").agg(F.min("loaded_at").alias("arrived"))
+    log = arrivals_log(run)
+    return _start(first, run, lambda df, batch: log.append(df, batch), **trigger)
+
+
+def late_lines(arrivals: DataFrame, lateness: str = "24 hours") -> DataFrame:
+    """Per file, lines whose first delivery came more than ``lateness`` after the file's modification."""
+    delay = F.expr("(unix_micros(cast(arrived AS timestamp)) - "
                    "unix_micros(cast(modified_at AS timestamp))) div 1000000")
-    late = first.where(F.col("loaded_at") > F.col("modified_at") + F.expr(f"INTERVAL {lateness}"))
-    per_file = late.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("late_lines"),
-                                           F.max(delay).cast("long").alias("max_delay_s"))
-    log = late_lines_log(run)
-    return _start(per_file, run, lambda df, batch: log.append(df, batch), **trigger)
+    late = arrivals.where(F.col("arrived") > F.col("modified_at") + F.expr(f"INTERVAL {lateness}"))
+    return late.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("late_lines"),
+                                       F.max(delay).cast("long").alias("max_delay_s"))
 
 
 # ---------------------------------------------------------------- de-duplicated lines

@@ -153,3 +153,16 @@ def test_merge_saved_counts_sums_written_lists(spark, scratch):
     merged = merge_saved_counts(spark, paths, k=3)
     assert [(r.word, r.cnt, r.lists, r.rnk) for r in merged.orderBy("rnk").collect()] == [
         ("queen", 7, 2, 1), ("king", 5, 1, 2), ("crown", 2, 2, 3)]
+
+
+def test_read_corpus_in_a_folder_with_spaces_and_accents(spark, scratch):
+    import os
+
+    from lexiflow.sources.textfiles import read_corpus
+    folder = f"{scratch}/my pläys +1"
+    os.makedirs(f"{folder}/sub.txt")
+    for name, text in (("a b.txt", "one\ntwo\n"), ("é+%25.txt", "three"), ("sub.txt/c.txt", "no"), ("d.md", "no")):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as out:
+            out.write(text)
+    got = sorted((r.doc, r.text) for r in read_corpus(spark, folder).collect())
+    assert got == [("a b.txt", "one"), ("a b.txt", "two"), ("é+%25.txt", "three")]

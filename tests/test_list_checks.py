@@ -41,3 +41,23 @@ def test_invalid_list_blocks_a_run(spark):
         pattern_list(frame, "bad")
     with pytest.raises(InvalidPatternList):
         pattern_list(frame, "missing")
+
+
+def test_missing_stop_list_fails_and_files_are_read(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from lexiflow.sources.lists import InvalidPatternList, MissingStopList, read_pattern_file, read_stop_file, stop_list
+    lists = spark.createDataFrame([("tiny", "the")], "list_name string, word string")
+    assert stop_list(lists, "tiny").count() == 1
+    with pytest.raises(MissingStopList):
+        stop_list(lists, "tyni")
+    for name, text in (("good", "[.,]\n\n-+\n"), ("bad", "[.,\n")):
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write(text)
+    assert read_pattern_file(spark, f"{scratch}/good") == ["[.,]", "-+"]
+    assert [r.word for r in read_stop_file(spark, f"{scratch}/good").collect()] == ["[.,]", "", "-+"]
+    with pytest.raises(InvalidPatternList):
+        read_pattern_file(spark, f"{scratch}/bad")
+    with pytest.raises(AnalysisException):
+        read_stop_file(spark, f"{scratch}/none").count()

@@ -48,30 +48,43 @@ def test_per_file_top_uses_window_group_limit(spark, data_root):
     assert "WindowGroupLimit" in plan_of(df)
 
 
-def test_page_rank_matches_power_iteration(spark):
+def test_page_rank_links_all_words_of_a_line(spark):
+    from itertools import permutations
+
     import numpy as np
 
     from lexiflow.operators.models import page_rank
-    # Made-up weighted undirected graph, listed in both directions, with a
-    # hub, a chain and a pair joined only to each other.
-    undirected = [("a", "b", 3.0), ("a", "c", 1.0), ("a", "d", 1.0), ("b", "c", 2.0),
-                  ("d", "e", 1.0), ("e", "f", 5.0), ("x", "y", 1.0)]
-    edges = undirected + [(d, s, w) for s, d, w in undirected]
-    nodes = sorted({s for s, _, _ in edges})
-    idx = {v: i for i, v in enumerate(nodes)}
-    n = len(nodes)
-    out = np.zeros(n)
-    for s, _, w in edges:
-        out[idx[s]] += w
-    m = np.zeros((n, n))
-    for s, d, w in edges:
-        m[idx[d], idx[s]] += w / out[idx[s]]
-    rank = np.full(n, 1.0 / n)
-    for _ in range(20):
-        rank = (1 - 0.85) / n + 0.85 * m @ rank
+    lines = ["a b a c", "c d", "b", "e f e", "d a a a"]
+    nodes = sorted({w for line in lines for w in line.split()})
+    links = np.zeros((len(nodes), len(nodes)))
+    for line in lines:
+        for w, v in permutations(line.split(), 2):
+            links[nodes.index(v), nodes.index(w)] += w != v
+    rank = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(300):
+        rank = 0.15 / len(nodes) + 0.85 * (links / links.sum(axis=0)) @ rank
+    members = [(i, w, line.split().count(w)) for i, line in enumerate(lines) for w in set(line.split())]
     got = {r.node: r.score for r in page_rank(
-        spark.createDataFrame(edges, "src string, dst string, weight double"), 20, 0.85).collect()}
+        spark.createDataFrame(members, "group int, node string, n bigint"), 1e-3).collect()}
     assert set(got) == set(nodes)
-    for v in nodes:
-        assert abs(got[v] - rank[idx[v]]) < 1e-12
-    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert all(abs(got[w] - rank[i]) < 1e-2 for i, w in enumerate(nodes))
+
+
+def test_every_document_gets_a_label(spark):
+    from lexiflow.operators.models import predict_naive_bayes, train_naive_bayes
+    counts = spark.createDataFrame([(1, "the", 5), (2, "der", 5), (3, "der", 1), (4, "xyzzy", 9), (5, "the", 2), (6, "the", 1)],
+                                   "doc int, word string, cnt bigint")
+    labels = spark.createDataFrame([(1, "en"), (5, "en"), (2, "de")], "doc int, label string")
+    got = {r.doc: r.label for r in predict_naive_bayes(counts, train_naive_bayes(counts, labels)).collect()}
+    assert got == {1: "en", 2: "de", 3: "de", 4: "en", 5: "en", 6: "en"}
+
+
+def test_clusters_hold_every_document(spark):
+    from lexiflow.operators.models import spherical_kmeans, tfidf_vectors
+    topics = (["sea", "ship", "sail"], ["bread", "oven", "flour"])
+    counts = [(10 * t + i, word, 1 + (i + j) % 3) for t, words in enumerate(topics) for i in range(6) for j, word in enumerate(words)]
+    vectors = tfidf_vectors(spark.createDataFrame(counts, "doc int, word string, cnt bigint"))
+    got = {r.doc: r.cluster for r in spherical_kmeans(vectors, 2).collect()}
+    assert len(got) == 12 and None not in got.values()
+
+

@@ -71,3 +71,9 @@ def test_similar_sets_with_a_large_group_of_copies(spark):
     assert set(got) == set(expected)
     for key, value in got.items():
         assert abs(value - expected[key]) < 1e-12
+
+
+def test_frequent_words_keeps_words_that_all_occur_once(spark):
+    words = spark.range(5000).selectExpr("concat('w', id) AS word")
+    got = frequent_words(words, 63).collect()
+    assert len(got) >= 100 and all(1 <= r.est_cnt <= 1 + 5000 / 64 for r in got)

@@ -60,3 +60,12 @@ def test_restart_from_checkpoint_counts_each_line_once(spark, scratch):
     streamed = [(r.word, r.cnt, r.rnk) for r in jobs.published_top(spark, run).orderBy("rnk").collect()]
     batch = [(r.word, r.cnt, r.rnk) for r in corpus_top_words(spark, root).orderBy("rnk").collect()]
     assert streamed == batch == [("sword", 4, 1), ("crown", 3, 2), ("king", 3, 3), ("queen", 3, 4)]
+
+
+def test_a_line_sent_again_days_later_is_not_late(spark):
+    from lexiflow.streaming.jobs import late_lines
+    kept = spark.sql("""SELECT 1L AS file_id, 1L AS line_no, timestamp_ntz'2025-01-01 00:00:00' AS modified_at,
+                        min(loaded_at) AS arrived FROM VALUES (timestamp_ntz'2025-01-04 00:00:00'),
+                        (timestamp_ntz'2025-01-01 01:00:00') AS t(loaded_at)""")
+    assert late_lines(kept).count() == 0
+    assert [tuple(r) for r in late_lines(kept, "30 minutes").collect()] == [(1, 1, 3600)]
