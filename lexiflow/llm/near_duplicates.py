@@ -36,6 +36,7 @@ from lexiflow.session import materialize
 BANDS, BAND_SLOTS = 24, 4
 SLOTS = BANDS * BAND_SLOTS
 COUNT_SLOTS = 1 << 17
+BITMAP = tuple(f"bits{i}" for i in range(8))
 SLOT_STARTS = np.array([-(-(k << 64) // SLOTS) for k in range(SLOTS)], dtype=np.uint64)
 PROBES = (mix(np.arange(1024 * SLOTS, dtype=np.uint64) + np.uint64(1)) % np.uint64(SLOTS)).astype(np.intp).reshape(1024, SLOTS)
 SLOT_WEIGHTS = np.array([pow(BASE, i, 1 << 64) for i in range(BAND_SLOTS)], dtype=np.uint64)
@@ -145,7 +146,9 @@ def _prefix_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """Pairs ``a, b`` of ``node, class`` rows in different classes that may reach the similarity.
 
     If two sets share at least ``need`` shingles, the first shared one has at
-    least ``need - 1`` others behind it in both.
+    least ``need - 1`` others behind it in both.  Each set also has a bitmap in
+    which every shingle flips one bit: sets differ in at least as many shingles
+    as their bitmaps in bits.
     """
     sets = materialize(placed.join(sets, "node"), "apart-sets")
     counts = _shingle_counts(sets)
@@ -156,17 +159,23 @@ def _prefix_pairs(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 shingles = np.frombuffer(shingles.as_buffer(), np.uint64)
                 n = len(shingles)
                 order = np.lexsort((shingles, counts[shingles % np.uint64(COUNT_SLOTS)]))
+                flips = np.bincount((shingles >> np.uint64(40)).astype(np.intp) % (64 * len(BITMAP)), minlength=64 * len(BITMAP))
+                bits = np.packbits((flips & 1).astype(bool)).view(np.int64)
                 first = shingles[order[:n - -(-percent * n // 100) + 1]].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([node.as_py()] * len(first), pa.binary()), pa.array([group.as_py()] * len(first), pa.binary()),
-                     pa.array(np.full(len(first), n)), pa.array(np.arange(n, n - len(first), -1)), pa.array(first)],
-                    ["node", "class", "n", "left", "shingle"])
-
-    rows = materialize(sets.mapInArrow(prefixes, "node binary, class binary, n bigint, left bigint, shingle bigint"),
-                       "prefixes")
-    other = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "n", "left")))
+                     pa.array(np.full(len(first), n)), pa.array(np.arange(n, n - len(first), -1)), pa.array(first),
+                     *(pa.array(np.full(len(first), b)) for b in bits)],
+                    ["node", "class", "n", "left", "shingle", *BITMAP])
+
+    rows = materialize(sets.mapInArrow(prefixes, "node binary, class binary, n bigint, left bigint, shingle bigint, "
+                                           + ", ".join(f"{b} bigint" for b in BITMAP)), "prefixes")
+    other = rows.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "class", "n", "left", *BITMAP)))
+    together = F.col("n") + F.col("other_n")
+    differ = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in BITMAP), F.lit(0))
     return (rows.join(other, "shingle").where("node < other_node and class != other_class")
-            .where(F.least("left", "other_left") * (100 + percent) >= percent * (F.col("n") + F.col("other_n")))
+            .where(F.least("left", "other_left") * (100 + percent) >= percent * together)
+            .where((together - differ) * (100 + percent) >= 2 * percent * together)
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
 
 
