@@ -93,12 +93,11 @@ def host_reputations(pages: DataFrame, host_col: str = "host", bad_col: str = "b
         .withColumns({"domain": registered_domain(F.col("host")), "suffix": F.regexp_extract("host", "[^.]*$", 0)}), "hosts")
     labelled = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     overall = (labelled.bad + 0.5) / (labelled.n + 1) if labelled.n else 0.5
-    prior = hosts.sparkSession.range(1).select(F.lit("").alias("all"), F.lit(overall).alias("expected"))
-    for level, above in (("suffix", F.lit("")), ("domain", F.regexp_extract("domain", "[^.]*$", 0))):
-        groups = hosts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).withColumn("above", above)
-        groups = _shrunk(groups.join(prior.toDF("above", "expected"), "above"), "expected")
-        prior = materialize(groups.select(level, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("expected")),
-                            "host-priors")
+    mean = (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("expected")
+    suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    suffixes = materialize(_shrunk(suffixes.withColumn("expected", F.lit(overall)), "expected").select("suffix", mean), "host-priors")
+    domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    prior = materialize(_shrunk(domains.join(suffixes, "suffix"), "expected").select("domain", mean), "host-priors")
     total, share = F.col("alpha") + F.col("beta"), F.col("alpha") / (F.col("alpha") + F.col("beta"))
     deviation = F.sqrt(share * (1 - share) / (total + 1))
     return _shrunk(hosts.join(prior, "domain"), "expected").select(
