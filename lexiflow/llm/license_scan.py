@@ -5,6 +5,10 @@ that occur once in both are anchors; the longest increasing subsequence of them
 is kept, and the gaps between are aligned in the same way.  The share of the
 template's words that found a partner is its coverage, so edited names, changed
 punctuation and reflowed lines lower it only a little.
+
+Licenses often differ in a name or a version alone.  A template lists the
+phrases that tell it from its neighbours; each must be in the text as a whole,
+with no other word inside.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +27,18 @@ from lexiflow.llm.text_arrays import ALPHANUMERIC, FOLD_ASCII, span_hashes, text
 
 MIN_COVERAGE = 0.8
 
-# Published notices and short license texts, by SPDX name.  Several may share a name.
+# Published notices and short license texts: SPDX name, text, distinguishing phrases.  Several may share a name.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2", "Apache License, Version 2"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0", "Apache License 2.0"),
+    ("MIT", "Released under the MIT License", "MIT License"),
+    ("MIT", "Licensed under the MIT License", "MIT License"),
+    ("GPL-3.0", "licensed under the GNU General Public License, version 3", "GNU General Public License, version 3"),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2", "GNU General Public License, version 2"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "CC BY-NC 4.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0", "CC BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "CC BY-SA 4.0"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -39,13 +46,29 @@ Software, and to permit persons to whom the Software is furnished to do so, subj
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of
 the Software."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+     "permission notice appear in all copies"),
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version."""),
+option) any later version.""", "GNU General Public License", "version 3"),
 )
 
 
+@dataclass(frozen=True)
+class Template:
+    """A license's word hashes, and where its distinguishing phrases start and end."""
+
+    license: str
+    words: np.ndarray
+    phrases: tuple[tuple[int, int], ...]
+
+    def told_apart(self, pairs: list[tuple[int, int]]) -> bool:
+        """Whether every phrase found all its words side by side."""
+        place = {j: i for i, j in pairs}
+        return all(place.get(j, -1) == place.get(start, -2) + j - start
+                   for start, end in self.phrases for j in range(start, end))
+
+
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence of pairs, sorted by the first place, in which the second ascends too."""
     ends, tops, before = [], [], []
@@ -87,10 +110,24 @@ def _words(data: np.ndarray) -> np.ndarray:
     return span_hashes(data, *word_bounds(data, ALPHANUMERIC))
 
 
-def scan_text(words: np.ndarray, templates: list[tuple[str, np.ndarray]], min_coverage: float) -> list[dict]:
+def read_template(name: str, text: str, *phrases: str) -> Template:
+    """A template from its text and the phrases in it that no similar license has."""
+    words = _words(np.frombuffer(text.encode(), dtype=np.uint8))
+    places = []
+    for phrase in phrases:
+        part = _words(np.frombuffer(phrase.encode(), dtype=np.uint8))
+        at = [i for i in range(len(words) - len(part) + 1) if np.array_equal(words[i:i + len(part)], part)]
+        if not at:
+            raise ValueError(f"{name}: the template lacks its phrase {phrase!r}")
+        places.append((at[0], at[0] + len(part)))
+    return Template(name, words, tuple(places))
+
+
+def scan_text(words: np.ndarray, templates: list[Template], min_coverage: float) -> list[dict]:
     """Places of all templates in a text's word hashes, the best one where several overlap."""
     found, present = [], set(words.tolist()) if len(words) else set()
-    for name, template in templates:
+    for known in templates:
+        template = known.words
         distinct = np.unique(template)
         size = len(template)
         if sum(w in present for w in distinct.tolist()) < min_coverage * len(distinct) - 1:
@@ -105,8 +142,8 @@ def scan_text(words: np.ndarray, templates: list[tuple[str, np.ndarray]], min_co
                 break
             low, high = max(0, at - size // 4), at + size + size // 4 + 1
             pairs = align(words[low:high].tolist(), template.tolist())
-            if len(pairs) >= min_coverage * size:
-                found.append({"license": name, "coverage": len(pairs) / size, "start": low + pairs[0][0],
+            if len(pairs) >= min_coverage * size and known.told_apart(pairs):
+                found.append({"license": known.license, "coverage": len(pairs) / size, "start": low + pairs[0][0],
                               "end": low + pairs[-1][0] + 1, "words": len(pairs)})
                 shared[low + pairs[0][0]:low + pairs[-1][0] + 1] = 0
             shared[at:at + size] = 0
@@ -118,19 +155,20 @@ def scan_text(words: np.ndarray, templates: list[tuple[str, np.ndarray]], min_co
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", licenses_col: str = "licenses",
-                  templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+                  templates: Sequence[tuple[str, ...]] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Add the licenses found in each text, as ``license, coverage, start, end`` in order of place.
 
     Places are word numbers, end exclusive; words are runs of ASCII letters and
     digits or non-ASCII characters.  A null text, or one without words, has no
     licenses.  All rows and columns are kept; a column already named
-    ``licenses_col`` is replaced.
+    ``licenses_col`` is replaced.  A template is an SPDX name, a text and any
+    number of phrases of that text that a document must have unbroken.
     """
     frame = docs.drop(licenses_col)
     at, names = frame.columns.index(text_col), [*frame.columns, licenses_col]
     fields = [("license", pa.string(), T.StringType()), ("coverage", pa.float64(), T.DoubleType()),
               ("start", pa.int64(), T.LongType()), ("end", pa.int64(), T.LongType())]
-    hashed = [(name, _words(np.frombuffer(text.encode(), dtype=np.uint8))) for name, text in templates]
+    hashed = [read_template(*template) for template in templates]
 
     def add(batches):
         for batch in batches:
