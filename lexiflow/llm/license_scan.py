@@ -123,16 +123,31 @@ def read_template(name: str, text: str, *phrases: str) -> Template:
     return Template(name, words, tuple(places))
 
 
-def scan_text(words: np.ndarray, templates: list[Template], min_coverage: float) -> list[dict]:
+class Templates:
+    """Templates with their word counts side by side, to find those that a text can cover at all."""
+
+    def __init__(self, templates: Sequence[Template]) -> None:
+        self.templates = list(templates)
+        counted = [np.unique(t.words, return_counts=True) for t in self.templates]
+        self.vocabulary = np.unique(np.concatenate([words for words, _ in counted]))
+        self.places = np.searchsorted(self.vocabulary, np.concatenate([words for words, _ in counted]))
+        self.counts = np.concatenate([counts for _, counts in counted])
+        self.starts = np.cumsum([0, *(len(words) for words, _ in counted[:-1])])
+
+    def within_reach(self, words: np.ndarray, min_coverage: float) -> list[Template]:
+        """Templates of which the text has enough words, each as often as it can find a partner."""
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        held = np.bincount(at[self.vocabulary[at] == words], minlength=len(self.vocabulary))
+        most = np.add.reduceat(np.minimum(held[self.places], self.counts), self.starts)
+        return [t for t, n in zip(self.templates, most.tolist()) if n >= min_coverage * len(t.words)]
+
+
+def scan_text(words: np.ndarray, templates: Templates, min_coverage: float) -> list[dict]:
     """Places of all templates in a text's word hashes, the best one where several overlap."""
-    found, present = [], set(words.tolist()) if len(words) else set()
-    for known in templates:
-        template = known.words
-        distinct = np.unique(template)
-        size = len(template)
-        if sum(w in present for w in distinct.tolist()) < min_coverage * len(distinct) - 1:
-            continue
-        shared = np.isin(words, distinct).astype(np.int64)
+    found = []
+    for known in templates.within_reach(words, min_coverage):
+        template, size = known.words, len(known.words)
+        shared = np.isin(words, template).astype(np.int64)
         while True:
             # Words of the template within its own length from each place.
             sums = np.concatenate([[0], np.cumsum(shared), np.full(size, shared.sum())])
@@ -168,7 +183,7 @@ def find_licenses(docs: DataFrame, text_col: str = "text", licenses_col: str = "
     at, names = frame.columns.index(text_col), [*frame.columns, licenses_col]
     fields = [("license", pa.string(), T.StringType()), ("coverage", pa.float64(), T.DoubleType()),
               ("start", pa.int64(), T.LongType()), ("end", pa.int64(), T.LongType())]
-    hashed = [read_template(*template) for template in templates]
+    hashed = Templates([read_template(*template) for template in templates])
 
     def add(batches):
         for batch in batches:
