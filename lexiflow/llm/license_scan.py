@@ -23,36 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from lexiflow.llm.license_texts import TEMPLATES
 from lexiflow.llm.text_arrays import ALPHANUMERIC, FOLD_ASCII, span_hashes, text_bytes, word_bounds
 
 MIN_COVERAGE = 0.8
 
-# Published notices and short license texts: SPDX name, text, distinguishing phrases.  Several may share a name.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2", "Apache License, Version 2"),
-    ("Apache-2.0", "Licensed under the Apache License 2.0", "Apache License 2.0"),
-    ("MIT", "Released under the MIT License", "MIT License"),
-    ("MIT", "Licensed under the MIT License", "MIT License"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3", "GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2", "GNU General Public License, version 2"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0", "CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "CC BY-SA 4.0"),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of
-the Software."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-     "permission notice appear in all copies"),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version.""", "GNU General Public License", "version 3"),
-)
-
 
 @dataclass(frozen=True)
 class Template:
