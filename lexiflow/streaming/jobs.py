@@ -284,29 +284,49 @@ def start_saved_list_ingest(saved: DataFrame, run: StreamRun, **trigger) -> tupl
 
 HOURLY_SCHEMA = StructType([StructField("hour", TimestampNTZType()), StructField("word", StringType()),
                             StructField("cnt", LongType())])
+DELIVERY_SCHEMA = StructType([
+    StructField("file_id", LongType()), StructField("line_no", LongType()),
+    StructField("arrived", TimestampNTZType()), StructField("line", StringType())])
 
 
 def hourly_log(run: StreamRun) -> UpsertLog:
     return UpsertLog(run.table("hourly"), ["hour", "word"], HOURLY_SCHEMA)
 
 
-def start_hourly_word_counts(c: Corpus, lines: DataFrame, run: StreamRun, delay: str = "1 day",
-                             **trigger) -> StreamingQuery:
-    """Word occurrences per arrival hour (``loaded_at``), closed once the watermark passes.
+def deliveries_log(run: StreamRun) -> UpsertLog:
+    return UpsertLog(run.table("deliveries"), ["file_id", "line_no"], DELIVERY_SCHEMA)
+
+
+def start_hourly_word_counts(c: Corpus, lines: DataFrame, run: StreamRun, **trigger) -> StreamingQuery:
+    """Word occurrences per arrival hour (``loaded_at``), with each line in the hour of its earliest delivery.
 
-    Re-sent deliveries within the watermark delay count once.
+    Every batch upserts the counts it changes, those of the newest hour too.
+    A line sent again changes nothing, however late; if an earlier delivery is
+    read after a later one, the line's words move to the earlier hour, which
+    can leave a count of 0.  Deliveries without a time belong to no hour.
     """
-    arrived = lines.withColumn("arrived", F.col("loaded_at").cast("timestamp"))
-    arriving = (arrived.withWatermark("arrived", delay)
-                .dropDuplicatesWithinWatermark(["file_id", "line_no"])
-                .join(c.files().select("file_id"), "file_id", "left_semi"))
-    pieces = line_pieces(arriving.select("file_id", "line_no", "line", "arrived")).drop("line_no", "piece_no")
-    words = text_words(pieces, c.patterns(), c.stop(), MIN_LEN)
-    hourly = (words.groupBy(F.window("arrived", "1 hour").alias("w"), "word")
-              .agg(F.count(F.lit(1)).cast("long").alias("cnt"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("hour"), "word", "cnt"))
-    log = hourly_log(run)
-    return _start(hourly, run, lambda df, batch: log.append(df, batch), mode="append", **trigger)
+    spark, deliveries, hourly = c.spark, deliveries_log(run), hourly_log(run)
+    corpus = lines.where(F.col("loaded_at").isNotNull()).join(c.files().select("file_id"), "file_id", "left_semi")
+    # Equal times are decided by the smaller text, as in the batch reports.
+    first = (corpus.groupBy("file_id", "line_no")
+             .agg(F.min(F.struct("loaded_at", F.col("line").isNull().alias("empty"), "line")).alias("first"))
+             .select("file_id", "line_no", F.col("first.loaded_at").alias("arrived"), "first.line"))
+
+    def handle(changed: DataFrame, batch: int) -> None:
+        deliveries.append(changed, batch)
+        # A replayed batch has the same rows, and only earlier batches count as known.
+        now = (deliveries.history(spark).where(F.col("batch") == batch).drop("batch", "attempt")
+               .dropDuplicates(["file_id", "line_no"]))
+        known = deliveries.current(spark, before=batch).join(now, ["file_id", "line_no"], "left_semi")
+        moved = (now.withColumn("sign", F.lit(1)).unionByName(known.withColumn("sign", F.lit(-1)))
+                 .groupBy(*now.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+        words = text_words(line_pieces(moved).drop("line_no", "piece_no"), c.patterns(), c.stop(), MIN_LEN)
+        change = (words.groupBy(F.date_trunc("hour", "arrived").cast("timestamp_ntz").alias("hour"), "word")
+                  .agg(F.sum("sign").alias("change")).where("change != 0"))
+        hourly.append(change.join(hourly.current(spark, before=batch), ["hour", "word"], "left").select(
+            "hour", "word", (F.coalesce("cnt", F.lit(0)) + F.col("change")).alias("cnt")), batch)
+
+    return _start(first, run, handle, **trigger)
 
 
 def trending_words(hourly: DataFrame, history_hours: int = 24, min_count: int = 3,

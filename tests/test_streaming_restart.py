@@ -69,3 +69,19 @@ def test_a_line_sent_again_days_later_is_not_late(spark):
                         (timestamp_ntz'2025-01-01 01:00:00') AS t(loaded_at)""")
     assert late_lines(kept).count() == 0
     assert [tuple(r) for r in late_lines(kept, "30 minutes").collect()] == [(1, 1, 3600)]
+
+
+def test_hourly_counts_hold_the_newest_hour_and_each_line_once(spark, scratch):
+    from lexiflow.plans.corpus import Corpus
+    root = write_tables(spark, os.path.join(scratch, "tables"))
+    landing, run = os.path.join(scratch, "landing"), jobs.StreamRun(os.path.join(scratch, "run"))
+    hour = dt.timedelta(hours=1)
+    # Made-up deliveries: a line sent again three days later, and one whose earlier delivery is read last.
+    slices = [[(1, 1, "king king", T0), (1, 2, "queen", T0 + 5 * hour)],
+              [(1, 1, "king king", T0 + 72 * hour), (2, 1, "sword", T0 + 72 * hour)],
+              [(1, 2, "queen crown", T0 + 2 * hour), (3, 1, "excluded", T0)]]
+    for i, rows in enumerate(slices):
+        spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.parquet(f"{landing}/slice={i:04d}")
+        jobs.run_to_end(jobs.start_hourly_word_counts(Corpus(spark, root), jobs.line_stream(spark, landing, 1), run))
+    got = {(r.hour, r.word): r.cnt for r in jobs.hourly_log(run).current(spark).where("cnt > 0").collect()}
+    assert got == {(T0, "king"): 2, (T0 + 72 * hour, "sword"): 1, (T0 + 2 * hour, "queen"): 1, (T0 + 2 * hour, "crown"): 1}
