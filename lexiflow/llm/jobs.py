@@ -119,8 +119,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality counts of every document, and whether it stays; its source is its host."""
-    return line_quality(table(spark, tables_dir, "documents"))
+    """Quality counts of every document, whether it stays, and a digest of its cleaned text; its source is its host."""
+    found = line_quality(table(spark, tables_dir, "documents"))
+    return found.withColumn("clean_sha256", F.sha2(F.col("clean_text").cast("binary"), 256)).drop("clean_text")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Each line with a word is normalised (ASCII letters folded, runs of anything but
 words and digits dropped) and hashed.  Per host, distinct documents are counted
 for each line.  Lines in more than a share of the host's documents are
-boilerplate; a document that would lose most of its words with them is
-rejected.
+boilerplate and are dropped from the text; a document that loses most of its
+words with them is rejected.
 
 Line hashes, not texts, are shuffled, and counts are combined before the
 exchange, so a line that a third of all documents share is one row a task.
@@ -27,6 +27,7 @@ MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCS = 10
 MAX_LOST_SHARE = 0.5
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 CHARACTER = (np.arange(256) & 0xC0) != 0x80  # bytes that start a code point
@@ -51,78 +52,100 @@ def _line_words(starts: np.ndarray, line_starts: np.ndarray, line_ends: np.ndarr
     return np.searchsorted(starts, line_ends) - np.searchsorted(starts, line_starts)
 
 
-def _normalised_lines(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and number of words of each distinct normalised line that has letters or digits."""
+def normalised_lines(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, hash and number of words of each line that has letters or digits, normalised."""
     data = FOLD_ASCII[data]
-    lines, (starts, ends) = word_bounds(data, NOT_LF), word_bounds(data, ALPHANUMERIC)
-    counts = _line_words(starts, *lines)
+    (line_starts, line_ends), (starts, ends) = word_bounds(data, NOT_LF), word_bounds(data, ALPHANUMERIC)
+    counts = _line_words(starts, line_starts, line_ends)
     words = span_hashes(data, starts, ends)
-    first = np.cumsum(counts) - counts
+    first, full = np.cumsum(counts) - counts, counts > 0
     # The place of a word in its line goes into the sum, so order counts.
     place = np.arange(len(words)) - np.repeat(first, counts)
-    hashes = np.add.reduceat(mix(words + mix(place + 1)), first[counts > 0]) if len(words) else words
-    hashes, at, copies = np.unique(hashes, return_index=True, return_counts=True)
-    return hashes, counts[counts > 0][at] * copies
+    hashes = np.add.reduceat(mix(words + mix(place + 1)), first[full]) if len(words) else words
+    return line_starts[full], line_ends[full], hashes.view(np.int64), counts[full]
+
+
+def drop_lines(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """A text, as bytes, without the lines of the given hashes and their line feeds."""
+    starts, ends, hashes, _ = normalised_lines(data)
+    stays = np.ones(len(data), dtype=bool)
+    for k in np.flatnonzero(np.isin(hashes, gone)):
+        stays[starts[k]:ends[k] + 1] = False
+    return data[stays]
 
 
 def measure(data: np.ndarray | None) -> dict:
-    """The counts of one text, given as bytes, and its normalised lines."""
+    """The counts of one text, given as bytes."""
     if data is None or not len(data):
-        return {"n_words": 0, "word_chars": 0, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0, "lines": []}
+        return dict.fromkeys(COUNTS, 0)
     starts, ends = word_bounds(data, SPACED)
     line_starts, line_ends = word_bounds(data, NOT_LF)
     full = _line_words(starts, line_starts, line_ends) > 0
     n_lines = int(full.sum())
     lines = span_hashes(data, line_starts[full], line_ends[full])
-    hashes, words = _normalised_lines(data)
     return {"n_words": len(starts), "word_chars": int((SPACED[data] & CHARACTER[data]).sum()),
             "n_symbols": int(SYMBOLS[data].sum()), "n_dup_lines": n_lines - len(np.unique(lines)),
-            "n_repeat_words": repeated_words(span_hashes(data, starts, ends)),
-            "lines": [{"line": h, "words": n} for h, n in zip(hashes.view(np.int64).tolist(), words.tolist())]}
+            "n_repeat_words": repeated_words(span_hashes(data, starts, ends))}
 
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
+def _lines(batches):
+    """One row per document and distinct line."""
+    for batch in batches:
+        found = [np.unique(normalised_lines(data)[2]) if data is not None else np.zeros(0, np.int64)
+                 for data in text_bytes(batch.column("text"))]
+        of = pa.array(np.repeat(np.arange(len(found)), [len(lines) for lines in found]))
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(of), batch.column("host").take(of),
+                                          pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["id", "host", "line"])
 
 
-def _measured(batches):
+def _cleaned(batches):
+    """Counts of each text, the text without its common lines, and the words lost with them."""
     for batch in batches:
-        rows = [measure(data) for data in text_bytes(batch.column("text"))]
+        rows, texts, lost = [], [], []
+        for data, gone in zip(text_bytes(batch.column("text")), batch.column("gone")):
+            rows.append(measure(data))
+            if data is not None and gone.is_valid:
+                data = drop_lines(data, gone.values.to_numpy())
+                lost.append(rows[-1]["n_words"] - len(word_bounds(data, SPACED)[0]))
+            else:
+                lost.append(0)
+            texts.append(None if data is None else data.tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("host"), *(pa.array([r[c] for r in rows], pa.int64()) for c in COUNTS),
-             pa.array([r["lines"] for r in rows], LINES)], ["id", "host", *COUNTS, "lines"])
+            [batch.column("id"), *(pa.array([r[c] for r in rows], pa.int64()) for c in COUNTS), pa.array(lost, pa.int64()),
+             pa.array(texts, pa.binary()).cast(pa.string())], ["id", *COUNTS, "lost", "clean_text"])
 
 
 def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                  max_line_share: float = MAX_LINE_SHARE, min_line_docs: int = MIN_LINE_DOCS,
                  max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
-    """Measure every document and decide whether to keep it.
+    """Measure every document, drop its boilerplate lines and decide whether to keep it.
 
     A line is boilerplate on a host when more than ``max_line_share`` of the
     host's documents, and more than ``min_line_docs``, have it.  Rows are kept
     unless they have fewer than 50 words, over half of their words in repeated
-    runs of three, or over ``max_lost_share`` of their words in boilerplate.
+    runs of three, or lost over ``max_lost_share`` of their words with boilerplate.
 
     Returns one row per input row: the id, ``n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed, kept``.  A
-    null text has no words.  Rows without a host are one host.  Repeated rows
+    n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed, kept,
+    clean_text``.  The counts before ``n_boilerplate_words`` are those of the
+    text as it came.  A null text has no words and stays null.  Rows without a host are one host.  Repeated rows
     and rows with one id are one document for the counts.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"),
                        F.col(text_col).alias("text"))
     id_type = dict(docs.dtypes)[id_col]
-    measured = materialize(
-        rows.mapInArrow(_measured, f"id {id_type}, host string, {', '.join(f'{c} bigint' for c in COUNTS)}, "
-                                   "lines array<struct<line:bigint,words:bigint>>")
-        .withColumns({"row": F.monotonically_increasing_id(), "host": F.coalesce("host", F.lit(""))}), "measured-documents")
-    lines = measured.select("row", "id", "host", F.explode("lines").alias("l")).select("row", "id", "host", "l.*")
-    limits = measured.groupBy("host").agg(F.count_distinct("id").alias("docs")).select(
+    rows = rows.withColumn("host", F.coalesce("host", F.lit("")))
+    lines = materialize(rows.mapInArrow(_lines, f"id {id_type}, host string, line bigint"), "document-lines")
+    limits = rows.groupBy("host").agg(F.count_distinct("id").alias("docs")).select(
         "host", F.greatest(F.lit(min_line_docs), F.col("docs") * max_line_share).alias("most"))
     common = materialize(lines.groupBy("host", "line").agg(F.count_distinct("id").alias("docs"))
                          .join(limits, "host").where("docs > most").select("host", "line"), "common-lines")
-    lost = materialize(lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("lost")), "lost-words")
+    gone = materialize(lines.join(common, ["host", "line"]).groupBy(F.col("id").alias("gone_id"), F.col("host").alias("gone_host"))
+                       .agg(F.collect_set("line").alias("gone")), "lines-to-drop")
+    cleaned = (rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("host") == F.col("gone_host")), "left")
+               .select("id", "text", "gone")
+               .mapInArrow(_cleaned, f"id {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, lost bigint, clean_text string"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    found = measured.drop("lines").join(lost, "row", "left").withColumn("lost", F.coalesce("lost", F.lit(0)))
-    return found.select(F.col("id").alias(id_col), *COUNTS, F.col("lost").alias("n_boilerplate_words"),
-                        failed.alias("base_failed"),
-                        (~failed & (F.col("lost") <= max_lost_share * F.col("n_words"))).alias("kept"))
+    return cleaned.select(F.col("id").alias(id_col), *COUNTS, F.col("lost").alias("n_boilerplate_words"),
+                          failed.alias("base_failed"),
+                          (~failed & (F.col("lost") <= max_lost_share * F.col("n_words"))).alias("kept"), "clean_text")
