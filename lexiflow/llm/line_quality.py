@@ -2,9 +2,9 @@
 
 Each line with a word is normalised (ASCII letters folded, runs of anything but
 words and digits dropped) and hashed.  Per host, distinct documents are counted
-for each line.  Lines in more than a share of the host's documents are
-boilerplate and are dropped from the text; a document that loses most of its
-words with them is rejected.
+for each line.  Long lines in more than a few documents, and short ones in more
+than a share of the host's documents, are boilerplate and are dropped from the
+text; a document that loses most of its words with them is rejected.
 
 Line hashes, not texts, are shuffled, and counts are combined before the
 exchange, so a line that a third of all documents share is one row a task.
@@ -25,6 +25,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCS = 10
+LONG_LINE_WORDS = 10  # so many words in a row don't recur by chance, however large the host
 MAX_LOST_SHARE = 0.5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -91,11 +92,16 @@ def measure(data: np.ndarray | None) -> dict:
 def _lines(batches):
     """One row per document and distinct line."""
     for batch in batches:
-        found = [np.unique(normalised_lines(data)[2]) if data is not None else np.zeros(0, np.int64)
-                 for data in text_bytes(batch.column("text"))]
-        of = pa.array(np.repeat(np.arange(len(found)), [len(lines) for lines in found]))
-        yield pa.RecordBatch.from_arrays([batch.column("id").take(of), batch.column("host").take(of),
-                                          pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["id", "host", "line"])
+        found, long = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for data in text_bytes(batch.column("text")):
+            _, _, hashes, words = normalised_lines(np.zeros(0, np.uint8) if data is None else data)
+            hashes, at = np.unique(hashes, return_index=True)
+            found.append(hashes)
+            long.append(words[at] >= LONG_LINE_WORDS)
+        of = pa.array(np.repeat(np.arange(len(found) - 1), [len(lines) for lines in found[1:]]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(of), batch.column("host").take(of), pa.array(np.concatenate(found)),
+             pa.array(np.concatenate(long))], ["id", "host", "line", "long"])
 
 
 def _cleaned(batches):
@@ -120,8 +126,9 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
     """Measure every document, drop its boilerplate lines and decide whether to keep it.
 
-    A line is boilerplate on a host when more than ``max_line_share`` of the
-    host's documents, and more than ``min_line_docs``, have it.  Rows are kept
+    A line is boilerplate on a host when more than ``min_line_docs`` of the
+    host's documents have it and, if it has fewer than 10 words, also more than
+    ``max_line_share`` of them.  Rows are kept
     unless they have fewer than 50 words, over half of their words in repeated
     runs of three, or lost over ``max_lost_share`` of their words with boilerplate.
 
@@ -135,11 +142,12 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.col(text_col).alias("text"))
     id_type = dict(docs.dtypes)[id_col]
     rows = rows.withColumn("host", F.coalesce("host", F.lit("")))
-    lines = materialize(rows.mapInArrow(_lines, f"id {id_type}, host string, line bigint"), "document-lines")
+    lines = materialize(rows.mapInArrow(_lines, f"id {id_type}, host string, line bigint, long boolean"), "document-lines")
     limits = rows.groupBy("host").agg(F.count_distinct("id").alias("docs")).select(
-        "host", F.greatest(F.lit(min_line_docs), F.col("docs") * max_line_share).alias("most"))
-    common = materialize(lines.groupBy("host", "line").agg(F.count_distinct("id").alias("docs"))
-                         .join(limits, "host").where("docs > most").select("host", "line"), "common-lines")
+        "host", (F.col("docs") * max_line_share).alias("share"))
+    common = materialize(lines.groupBy("host", "line", "long").agg(F.count_distinct("id").alias("docs"))
+                         .where(F.col("docs") > min_line_docs).join(limits, "host").where("long OR docs > share")
+                         .select("host", "line"), "common-lines")
     gone = materialize(lines.join(common, ["host", "line"]).groupBy(F.col("id").alias("gone_id"), F.col("host").alias("gone_host"))
                        .agg(F.collect_set("line").alias("gone")), "lines-to-drop")
     cleaned = (rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("host") == F.col("gone_host")), "left")
