@@ -2,7 +2,8 @@
 
 A record's nested field paths are hashed.  The hash selects a mapping, declared
 as data, that says where roles and texts are; a record of a new layout needs a
-new mapping and no code.
+new mapping and no code.  A record with further fields has another hash; it gets
+the mapping that finds all its paths in it.
 
 In the formatted text ``<turn role>`` opens a turn and ``</turn>`` closes it.  A
 backslash goes into every ``<turn`` or ``</turn`` of a text (and one more where
@@ -13,6 +14,8 @@ the text back gives every turn as it was.  Everything is a built-in expression.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,10 @@ class Fields:
     def paths(self) -> str:
         return "OBJECT<" + ", ".join(sorted(field for _, field in self.turns)) + ">"
 
+    def fits(self, record: Column) -> Column:
+        """Whether the record has every field, among others."""
+        return reduce(and_, (F.try_variant_get(record, f"$.{field}", "variant").isNotNull() for _, field in self.turns))
+
     def read(self, record: Column) -> Column:
         turns = F.array(*(F.struct(F.lit(role).alias("role"), F.variant_get(record, f"$.{field}", "string").alias("text"))
                           for role, field in self.turns))
@@ -49,8 +56,19 @@ class Messages:
     def paths(self) -> str:
         return f"OBJECT<{self.messages}: ARRAY<OBJECT<{', '.join(sorted((self.role, self.text)))}>>>"
 
+    def _list(self, record: Column) -> Column:
+        return F.try_variant_get(record, f"$.{self.messages}", "array<variant>")
+
+    def fits(self, record: Column) -> Column:
+        """Whether the record has the list with roles and texts in it, among other fields."""
+        has = lambda field: F.exists(self._list(record), lambda m: F.try_variant_get(m, f"$.{field}", "variant").isNotNull())
+        return has(self.role) & has(self.text)
+
+    def empty(self, record: Column) -> Column:
+        return F.size(self._list(record)) == 0
+
     def read(self, record: Column) -> Column:
-        found = F.variant_get(record, f"$.{self.messages}", f"array<struct<{self.role}:string,{self.text}:string>>")
+        found = F.try_variant_get(record, f"$.{self.messages}", f"array<struct<{self.role}:string,{self.text}:string>>")
         return F.transform(found, lambda m: F.struct(m[self.role].alias("role"), m[self.text].alias("text"))).cast(TURNS)
 
 
@@ -76,11 +94,18 @@ def fingerprint(record: Column) -> Column:
 def canonical_turns(records: DataFrame, record_col: str = "record", turns_col: str = "turns", layouts=LAYOUTS) -> DataFrame:
     """Add the turns of each record as an array of ``role, text``.
 
-    A role or text that is null or missing becomes empty.  Turns are null if
-    the record is null or no layout has its field paths.  All rows and other
-    columns are kept.
+    A role or text that is null or missing becomes empty.  Fields that no layout
+    uses are ignored; where several layouts fit, a filled list of messages goes
+    before single fields, and more fields before fewer.  An empty list gives no
+    turns.  Turns are null if the record is null or no layout fits.  All rows
+    and other columns are kept.
     """
     paths, record, found = free_name(records, "paths"), F.col(record_col), F.lit(None).cast(TURNS)
+    lists, fields = ([x for x in layouts if isinstance(x, kind)] for kind in (Messages, Fields))
+    for layout in lists:
+        found = F.when(layout.empty(record), F.array().cast(TURNS)).otherwise(found)
+    for layout in [*sorted(fields, key=lambda x: len(x.turns)), *lists]:
+        found = F.when(layout.fits(record), layout.read(record)).otherwise(found)
     for layout in layouts:
         found = F.when(F.col(paths) == F.xxhash64(F.lit(layout.paths())), layout.read(record)).otherwise(found)
     roles = F.create_map(*(F.lit(x) for names in ROLES.items() for x in names))
