@@ -8,8 +8,9 @@ every executor can reach.  That folder is the session's checkpoint directory
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins (a small
 # side becomes a broadcast only when its measured size is under the threshold),
@@ -57,8 +58,22 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lexiflow/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str):
-    """Write ``df`` once as a parquet table under the shared root and read it back.
+@dataclass(frozen=True)
+class StagedTable:
+    """A table that this process wrote under the shared root."""
+
+    df: DataFrame
+    path: str
+
+    def discard(self) -> None:
+        """Delete its files, once nothing that is still to run reads it."""
+        spark = self.df.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stage(df: DataFrame, name: str) -> StagedTable:
+    """Write ``df`` once as a parquet table under the shared root, to be read back and discarded later.
 
     Cuts the lineage of iterative jobs with a single job per step (a
     DataFrame checkpoint would compute the step twice unless cached) and
@@ -66,4 +81,9 @@ def materialize(df, name: str):
     """
     path = fresh_location(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return StagedTable(df.sparkSession.read.parquet(path), path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """A staged copy of ``df`` that stays, for results that are read lazily."""
+    return stage(df, name).df
