@@ -52,3 +52,21 @@ def key_filter(keys: DataFrame, column: str, bits: int = 1 << 23) -> KeyFilter:
     words = np.zeros(bits // 64, dtype=np.uint64)
     words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).astype(np.uint64)
     return KeyFilter(words)
+
+
+def join_some(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """Inner or left join on a bigint key that shuffles only the rows that may have a match.
+
+    ``other`` has one row a key.  Meant for wide rows, such as whole texts, of which many have none.
+    """
+    keys = key_filter(other, key)
+
+    def those(matching: bool) -> DataFrame:
+        def choose(batches):
+            import pyarrow as pa
+            for batch in batches:
+                yield batch.filter(pa.array(keys.might_hold(batch.column(key).to_numpy()) == matching))
+        return rows.mapInArrow(choose, rows.schema)
+
+    joined = those(True).join(other.hint("merge"), key, how)
+    return joined if how == "inner" else joined.unionByName(those(False), allowMissingColumns=True)

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm.byte_bpe import encode_and_decode, read_ranks
+from lexiflow.llm.centroids import centroid_digest, cluster_vectors
 from lexiflow.llm.chat_format import canonical_turns, format_turns, read_spans, read_turns
 from lexiflow.llm.decontamination import benchmark_hits
 from lexiflow.llm.languages import fit_languages, label_languages
+from lexiflow.llm.lexical_search import search
 from lexiflow.llm.license_scan import find_licenses
 from lexiflow.llm.line_quality import line_quality
 from lexiflow.llm.near_duplicates import near_duplicates
+from lexiflow.llm.repeated_passages import remove_repeats
 from lexiflow.llm.secret_scan import find_secrets, fit_string_model, ordinary_identifiers, random_strings
 from lexiflow.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
@@ -138,3 +141,26 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("licenses").cast("bigint").alias("n_licenses"),
                         F.array_sort(F.array_distinct("licenses.license")).alias("licenses"),
                         F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("coverage"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, with the squared distances summed over clusters and over all."""
+    found = cluster_vectors(table(spark, tables_dir, "embeddings"))
+    sums = {r.cluster: r.inertia for r in found.vectors.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = spark.createDataFrame([(c, inertia, sum(sums.values()), centroid_digest(found.centroids[c]))
+                                      for c, inertia in sums.items()],
+                                     "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.vectors.withColumnRenamed("id", "vec_id").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without strings of 200 bytes that occur again."""
+    found = remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), length=200)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -75,6 +75,17 @@ def word_bounds(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.n
     return edges[::2], edges[1::2]
 
 
+def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors with which ``(sums[end] - sums[start]) * factors[start]`` tells spans of one length apart.
+
+    The arrays take 16 bytes for each byte of ``data``, so long texts go in blocks.
+    """
+    _POWERS.reach(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_CODES[data] * _POWERS.up[:len(data)], out=sums[1:])
+    return sums, _POWERS.down
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes; spans ascend and don't overlap."""
     out = np.empty(len(starts), dtype=np.uint64)
@@ -82,12 +93,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while first < len(starts):
         base = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, side="right")))
-        block = data[base:ends[last - 1]]
-        _POWERS.reach(len(block) + 1)
-        sums = np.zeros(len(block) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_CODES[block] * _POWERS.up[:len(block)], out=sums[1:])
+        sums, factors = hash_sums(data[base:ends[last - 1]])
         lo, hi = starts[first:last] - base, ends[first:last] - base
-        out[first:last] = (sums[hi] - sums[lo]) * _POWERS.down[lo]
+        out[first:last] = (sums[hi] - sums[lo]) * factors[lo]
         first = last
     return mix(out + (ends - starts).astype(np.uint64))
 
