@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 # The vocabulary's published split pattern: merges never cross the border of a match.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 200_000
-MAX_PIECES = 300_000
+MAX_PAIRS = 500_000
+MAX_PIECES = 600_000
 PIECE_CHARS = 64
 DECODE_BLOCK = 1 << 16
 BATCH_ROWS = 500
@@ -53,6 +54,7 @@ class Transducer:
                     numbers[prefix] = len(numbers)
                     self.grown[numbers[prefix[:-1]] << 8 | prefix[-1]] = numbers[prefix], ranks.get(prefix)
         self.edges: dict[int, tuple[list, list]] = {}
+        self.follows: dict[int, bool] = {}  # last token and next one, packed
         self._clear()
 
     def _clear(self) -> None:
@@ -84,9 +86,18 @@ class Transducer:
         return self.edges[token]
 
     def _may_follow(self, last: int | None, token: int) -> bool:
-        """No merge across the border comes before the merges that complete both tokens."""
         if last is None:
             return True
+        pair = last << 32 | token
+        found = self.follows.get(pair)
+        if found is None:
+            if len(self.follows) >= MAX_PAIRS:
+                self.follows.clear()
+            found = self.follows[pair] = self._border_holds(last, token)
+        return found
+
+    def _border_holds(self, last: int, token: int) -> bool:
+        """No merge across the border comes before the merges that complete both tokens."""
         lefts, rights = self._edges(last)[1], self._edges(token)[0]
         i = j = 0
         never = len(self.ranks)
@@ -105,18 +116,24 @@ class Transducer:
                 j += 1
 
     def _move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        state, arrived = [], None
+        state, arrived, emitted = [], None, ()
         for prefix, last, pending in self.states[number]:
-            longer, token = self.grown.get(prefix << 8 | byte, (None, None))
-            if longer is not None:
+            grown = self.grown.get(prefix << 8 | byte)
+            if grown:
+                longer, token = grown
                 state.append((longer, last, pending))
-            if arrived is None and token is not None and self._may_follow(last, token):
-                arrived = (0, token, (*pending, token))
+                if token is not None and arrived is None and self._may_follow(last, token):
+                    arrived = (0, token, (*pending, token))
         state.append(arrived)
-        # Tokens shared by the smallest and the largest sequence are shared by all.
-        low, high = min(s[2] for s in state), max(s[2] for s in state)
-        shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), len(low))
-        move = self._number(tuple((p, last, pending[shared:]) for p, last, pending in state)), low[:shared]
+        if all([pending for _, _, pending in state]):
+            # Tokens shared by the smallest and the largest sequence are shared by all.
+            sequences = [pending for _, _, pending in state]
+            low, high = min(sequences), max(sequences)
+            shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), len(low))
+            if shared:
+                emitted = low[:shared]
+                state = [(prefix, last, pending[shared:]) for prefix, last, pending in state]
+        move = self._number(tuple(state)), emitted
         self.moves[number << 8 | byte] = move
         return move
 
@@ -208,9 +225,30 @@ def _encoder(ranks: dict[bytes, int]):
 
 
 def _decoder(ranks: dict[bytes, int]):
+    """Decodes a column of ids: all rows in one pass if each is valid UTF-8, else row by row."""
     tokens = TokenBytes(ranks)
-    return lambda column: pa.array(
-        ["".join(decode_stream(np.frombuffer(ids.as_py() or b"", dtype="<u4"), tokens)) for ids in column], pa.string())
+
+    def decode(column: pa.Array) -> pa.Array:
+        packed = [row.as_buffer() or b"" for row in column]
+        ids = np.frombuffer(b"".join(packed), dtype="<u4")
+        ends = np.concatenate([[0], np.cumsum(tokens.lengths[ids])])[np.cumsum([0, *(len(row) // 4 for row in packed)])]
+        data = tokens.join(ids)
+        first = np.frombuffer(data, np.uint8)[ends[:-1][ends[:-1] < ends[1:]]]
+        if ends[-1] < 1 << 31 and not ((first & 0xC0) == 0x80).any() and _valid(data):
+            return pa.StringArray.from_buffers(len(column), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
+        return pa.array(["".join(decode_stream(np.frombuffer(row, dtype="<u4"), tokens)) for row in packed], pa.string())
+    return decode
+
+
+def _valid(data: bytes) -> bool:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        for at in range(0, len(data), DECODE_BLOCK):
+            decoder.decode(data[at:at + DECODE_BLOCK])
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids") -> DataFrame:

@@ -7,11 +7,15 @@ than a share of the host's documents, are boilerplate and are dropped from the
 text; a document that loses most of its words with them is rejected.
 
 Line hashes, not texts, are shuffled, and counts are combined before the
-exchange, so a line that a third of all documents share is one row a task.
+exchange, so a line that a third of all documents share is one row a task.  The
+boilerplate lines go to the tasks that scan the texts as a sorted array of
+hashes.  If there are too many for that, texts are joined with their lines to drop.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +31,7 @@ MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCS = 10
 LONG_LINE_WORDS = 10  # so many words in a row don't recur by chance, however large the host
 MAX_LOST_SHARE = 0.5
+MAX_SENT_LINES = 1 << 22  # 32 MB in every executor
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -66,15 +71,20 @@ def normalised_lines(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return line_starts[full], line_ends[full], hashes.view(np.int64), counts[full]
 
 
-def drop_lines(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
-    """A text, as bytes, without the lines of the given hashes and their line feeds."""
+def drop_lines(data: np.ndarray, gone: np.ndarray, host: int = 0) -> np.ndarray:
+    """A text, as bytes, without the lines whose hash, salted by the host's, is in a sorted array."""
     starts, ends, hashes, _ = normalised_lines(data)
+    hashes = hashes ^ np.int64(host)
     stays = np.ones(len(data), dtype=bool)
-    for k in np.flatnonzero(np.isin(hashes, gone)):
+    for k in np.flatnonzero(gone[np.minimum(np.searchsorted(gone, hashes), len(gone) - 1)] == hashes) if len(gone) else ():
         stays[starts[k]:ends[k] + 1] = False
     return data[stays]
 
 
+def _host_hash(host: str) -> int:
+    return int.from_bytes(hashlib.blake2b(host.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def measure(data: np.ndarray | None) -> dict:
     """The counts of one text, given as bytes."""
     if data is None or not len(data):
@@ -104,26 +114,43 @@ def _lines(batches):
              pa.array(np.concatenate(long))], ["id", "host", "line", "long"])
 
 
-def _cleaned(batches):
-    """Counts of each text, the text without its common lines, and the words lost with them."""
-    for batch in batches:
-        rows, texts, lost = [], [], []
-        for data, gone in zip(text_bytes(batch.column("text")), batch.column("gone")):
-            rows.append(measure(data))
-            if data is not None and gone.is_valid:
-                data = drop_lines(data, gone.values.to_numpy())
-                lost.append(rows[-1]["n_words"] - len(word_bounds(data, SPACED)[0]))
-            else:
-                lost.append(0)
-            texts.append(None if data is None else data.tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), *(pa.array([r[c] for r in rows], pa.int64()) for c in COUNTS), pa.array(lost, pa.int64()),
-             pa.array(texts, pa.binary()).cast(pa.string())], ["id", *COUNTS, "lost", "clean_text"])
+def _sent_lines(common: DataFrame) -> np.ndarray:
+    """The (host, line) pairs as a sorted array of hashes."""
+
+    def salt(batches):
+        for batch in batches:
+            hosts = np.array([_host_hash(host) for host in batch.column("host").to_pylist()], dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column("line").to_numpy() ^ hosts)], ["line"])
+
+    return np.sort(common.mapInArrow(salt, "line bigint").toPandas()["line"].to_numpy(np.int64))
+
+
+def _cleaner(lines: np.ndarray | None):
+    """Counts of each text, the text without its common lines, and the words lost with them.
+
+    The lines to drop are ``lines`` for all texts, or a column of sorted hashes.
+    """
+    def clean(batches):
+        for batch in batches:
+            rows, texts, lost = [], [], []
+            for data, host, gone in zip(text_bytes(batch.column("text")), batch.column("host").to_pylist(), batch.column("gone")):
+                rows.append(measure(data))
+                before = rows[-1]["n_words"]
+                if data is not None and lines is not None:
+                    data = drop_lines(data, lines, _host_hash(host))
+                elif data is not None and gone.is_valid:
+                    data = drop_lines(data, gone.values.to_numpy())
+                lost.append(before - (len(word_bounds(data, SPACED)[0]) if data is not None else 0))
+                texts.append(None if data is None else data.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), *(pa.array([r[c] for r in rows], pa.int64()) for c in COUNTS), pa.array(lost, pa.int64()),
+                 pa.array(texts, pa.binary()).cast(pa.string())], ["id", *COUNTS, "lost", "clean_text"])
+    return clean
 
 
 def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                  max_line_share: float = MAX_LINE_SHARE, min_line_docs: int = MIN_LINE_DOCS,
-                 max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
+                 max_lost_share: float = MAX_LOST_SHARE, max_sent_lines: int = MAX_SENT_LINES) -> DataFrame:
     """Measure every document, drop its boilerplate lines and decide whether to keep it.
 
     A line is boilerplate on a host when more than ``min_line_docs`` of the
@@ -133,10 +160,11 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     runs of three, or lost over ``max_lost_share`` of their words with boilerplate.
 
     Returns one row per input row: the id, ``n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed, kept,
-    clean_text``.  The counts before ``n_boilerplate_words`` are those of the
-    text as it came.  A null text has no words and stays null.  Rows without a host are one host.  Repeated rows
-    and rows with one id are one document for the counts.
+    n_dup_lines, n_repeat_words, base_failed, kept, n_boilerplate_words,
+    clean_text``.  The first five counts are those of the text as it came.  A
+    null text has no words and stays null.  Rows without a host are one host.
+    Repeated rows and rows with one id are one document for the counts.  An
+    empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"),
                        F.col(text_col).alias("text"))
@@ -148,12 +176,16 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     common = materialize(lines.groupBy("host", "line", "long").agg(F.count_distinct("id").alias("docs"))
                          .where(F.col("docs") > min_line_docs).join(limits, "host").where("long OR docs > share")
                          .select("host", "line"), "common-lines")
-    gone = materialize(lines.join(common, ["host", "line"]).groupBy(F.col("id").alias("gone_id"), F.col("host").alias("gone_host"))
-                       .agg(F.collect_set("line").alias("gone")), "lines-to-drop")
-    cleaned = (rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("host") == F.col("gone_host")), "left")
-               .select("id", "text", "gone")
-               .mapInArrow(_cleaned, f"id {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, lost bigint, clean_text string"))
+    sent = None
+    if common.count() <= max_sent_lines:
+        sent, rows = _sent_lines(common), rows.withColumn("gone", F.lit(None).cast("array<bigint>"))
+    else:
+        gone = materialize(lines.join(common, ["host", "line"]).groupBy(F.col("id").alias("gone_id"), F.col("host").alias("gone_host"))
+                           .agg(F.sort_array(F.collect_set("line")).alias("gone")), "lines-to-drop")
+        rows = rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("host") == F.col("gone_host")), "left")
+    cleaned = rows.select("id", "host", "text", "gone").mapInArrow(
+        _cleaner(sent), f"id {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, lost bigint, clean_text string")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return cleaned.select(F.col("id").alias(id_col), *COUNTS, F.col("lost").alias("n_boilerplate_words"),
-                          failed.alias("base_failed"),
-                          (~failed & (F.col("lost") <= max_lost_share * F.col("n_words"))).alias("kept"), "clean_text")
+    return cleaned.select(F.col("id").alias(id_col), *COUNTS, failed.alias("base_failed"),
+                          (~failed & (F.col("lost") <= max_lost_share * F.col("n_words"))).alias("kept"),
+                          F.col("lost").alias("n_boilerplate_words"), "clean_text")

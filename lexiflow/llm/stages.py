@@ -19,9 +19,11 @@ from lexiflow.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, fitted to all labels, doesn't reject."""
-    score = free_name(docs, "toxicity")
-    scored = score_toxicity(docs, fit_toxicity(docs, table(spark, tables_dir, "labels")), score_col=score)
+    """Documents that the toxicity model, fitted to all labels, doesn't reject; all of them if no label fits a text."""
+    score, model = free_name(docs, "toxicity"), fit_toxicity(docs, table(spark, tables_dir, "labels"))
+    if not model.fitted:
+        return docs
+    scored = score_toxicity(docs, model, score_col=score)
     return scored.where(F.col(score) < TOXIC_SCORE).drop(score)
 
 

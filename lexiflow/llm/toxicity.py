@@ -51,6 +51,7 @@ class ToxicityModel:
     buckets: np.ndarray
     weights: np.ndarray
     bias: float
+    fitted: bool = True
 
     def scorer(self):
         """A function from a text's bytes to its score, for use inside a task."""
@@ -96,6 +97,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     def fit(batches):
         rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        if not rows:
+            return
         model = ftrl([(np.frombuffer(buckets, np.int32), label) for _, label, buckets in rows[:max_rows]])
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.buckets.tobytes()]), pa.array([model.weights.tobytes()]), pa.array([model.bias])],
@@ -109,7 +112,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     fitted = (sample.mapInArrow(extract, "order bigint, label int, buckets binary").repartition(1)
               .mapInArrow(fit, "buckets binary, weights binary, bias double").first())
     if fitted is None:
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32), 0.0)
+        return ToxicityModel(np.empty(0, np.int32), np.empty(0, np.float32), 0.0, fitted=False)
     return ToxicityModel(np.frombuffer(fitted.buckets, np.int32), np.frombuffer(fitted.weights, np.float32),
                          fitted.bias)
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -26,3 +28,16 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch):
     masked = corpus_pipeline.stages.mask_secrets(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
     row = masked.where("doc_id = 453").first()
     assert row.text.endswith("<secret> end") and row.n_chars == len(row.text)
+
+
+@pytest.mark.parametrize("empty", ["labels", "benchmark", "documents"])
+def test_an_empty_table_loses_no_document(spark, scratch, empty):
+    words = random.Random(5)
+    tables = {
+        "documents": ([(i, " ".join(words.choices("abcdefghij", k=60)), "en", "src", 1) for i in range(20)],
+                      "doc_id bigint, text string, lang string, source string, n_chars bigint"),
+        "labels": ([(i, 1, 0) for i in range(20)], "doc_id bigint, quality int, toxic int"),
+        "benchmark": ([(1, "some words of an item that no document has in it")], "item_id bigint, text string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame([] if name == empty else rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == (0 if empty == "documents" else 20)
