@@ -18,9 +18,8 @@ from lexiflow.operators.ranking import label_ranks, positions, top_words, top_wo
 from lexiflow.plans import sql_common as S
 from lexiflow.plans.corpus import TOP_K, Corpus, month_start
 
-# Instants used by the dated reports (UTC wall clock).
+# Instant of the dated report (UTC wall clock).
 AS_OF = "2025-01-01 00:00:00"
-REFRESH_SINCE = "2025-06-01 00:00:00"
 
 
 # ---------------------------------------------------------------- corpus-wide
@@ -131,22 +130,6 @@ def per_file_top_words(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "word", "cnt", "rnk")
 
 
-def incremental_report_refresh(spark: SparkSession, root: str, since: str = REFRESH_SINCE) -> DataFrame:
-    """Per-file top 100 of the current files modified after ``since``."""
-    c = Corpus(spark, root)
-    files = c.files().where(F.col("modified_at") > F.lit(since).cast("timestamp_ntz"))
-    return top_words_by(file_counts(c, files), ["file_id"], TOP_K).select("file_id", "word", "cnt", "rnk")
-
-
-def resume_per_file_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Per-file top 100 of current files that have no saved list yet."""
-    c = Corpus(spark, root)
-    done = (c.table("saved_lists").where((F.col("scope") == "document") & F.col("file_id").isNotNull())
-            .select("file_id").distinct())
-    files = c.files().join(done, "file_id", "left_anti")
-    return top_words_by(file_counts(c, files), ["file_id"], TOP_K).select("file_id", "word", "cnt", "rnk")
-
-
 # ---------------------------------------------------------------- per group
 
 def _group_top(c: Corpus, key: str, k: int = TOP_K, **opts) -> DataFrame:
@@ -214,16 +197,6 @@ per_list AS (
 PER_FILE_WORD_COUNTS_SQL = S.WORDS_CTE + """
 SELECT file_id, word, count(*)::BIGINT AS cnt FROM kept GROUP BY file_id, word"""
 PER_FILE_TOP_WORDS_SQL = S.WORDS_CTE + S.group_top_tail("file_id", 100, "kept")
-INCREMENTAL_REPORT_REFRESH_SQL = S.WORDS_CTE + """,
-recent AS (
-  SELECT k.file_id, k.word FROM kept k JOIN c USING (file_id)
-  WHERE c.modified_at > TIMESTAMP '2025-06-01 00:00:00'
-)""" + S.group_top_tail("file_id", 100, "recent")
-RESUME_PER_FILE_REPORTS_SQL = S.WORDS_CTE + """,
-todo AS (
-  SELECT file_id, word FROM kept
-  WHERE file_id NOT IN (SELECT file_id FROM saved_lists WHERE scope = 'document' AND file_id IS NOT NULL)
-)""" + S.group_top_tail("file_id", 100, "todo")
 PER_COLLECTION_TOP_WORDS_SQL = S.WORDS_CTE + """,
 grouped AS (SELECT c.collection, k.word FROM kept k JOIN c USING (file_id))""" + S.group_top_tail(
     "collection", 100, "grouped")

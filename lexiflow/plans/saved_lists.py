@@ -7,7 +7,10 @@ true counts: a word missing from a file's list may still occur there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.operators.ranking import top_words
@@ -64,6 +67,58 @@ def quarantine_saved_lines(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(saved, fresh_location(spark, "saved_lines"))
 
 
+def common_factor(counts: dict[int, int], share: float = 0.9) -> int | None:
+    """The largest whole number that divides at least ``share`` of the positive counts, given with their repeats.
+
+    It is the greatest common divisor of the counts it divides.  Taking the
+    counts one by one, only divisors of those so far matter, each with the
+    fewest counts left out on the way to it.
+    """
+    allowed = sum(counts.values()) - math.ceil(round(share * sum(counts.values()), 9))
+    found = {0: 0}
+    for count, times in sorted(counts.items()):
+        after: dict[int, int] = {}
+        for divisor, left_out in found.items():
+            for new, out in ((math.gcd(divisor, count), left_out), (divisor, left_out + times)):
+                if out <= allowed and out < after.get(new, allowed + 1):
+                    after[new] = out
+        found = after
+    return max(found, default=0) or None
+
+
+def audit_lists(parsed: DataFrame) -> DataFrame:
+    """Whether each saved list is in report order, repeats words, or holds counts of text repeated n times.
+
+    One row per ``list_id``, also for lists without a valid line.  ``factor`` is
+    the largest number that divides nine tenths of the counts.
+    """
+    valid = F.col("status") == "valid"
+    lists = parsed.groupBy("list_id").agg(F.count_if(valid).alias("entries"))
+    repeats = (parsed.where(valid).groupBy("list_id", "word").count().where("count > 1")
+               .groupBy("list_id").agg(F.count("*").alias("repeated_words")))
+    before = Window.partitionBy("list_id").orderBy("line_no")
+    last = parsed.where(valid).select("list_id", "word", "cnt", F.lag(F.struct("cnt", "word")).over(before).alias("last"))
+    wrong = (last.where((F.col("cnt") > F.col("last.cnt")) | ((F.col("cnt") == F.col("last.cnt")) & (F.col("word") < F.col("last.word"))))
+             .select("list_id").distinct().withColumn("in_order", F.lit(False)))
+
+    def factors(batches):
+        for batch in batches:
+            found = [common_factor(dict(counts)) for counts in batch.column("counts").to_pylist(maps_as_pydicts=None)]
+            yield pa.RecordBatch.from_arrays([batch.column("list_id"), pa.array(found, pa.int64())], ["list_id", "factor"])
+
+    counts = parsed.where(valid & (F.col("cnt") > 0)).groupBy("list_id", "cnt").agg(F.count("*").alias("times"))
+    factor = (counts.groupBy("list_id").agg(F.map_from_entries(F.collect_list(F.struct("cnt", "times"))).alias("counts"))
+              .mapInArrow(factors, "list_id bigint, factor bigint"))
+    return (lists.join(repeats, "list_id", "left").join(wrong, "list_id", "left").join(factor, "list_id", "left")
+            .select("list_id", "entries", F.coalesce("repeated_words", F.lit(0)).cast("bigint").alias("repeated_words"),
+                    F.coalesce("in_order", F.lit(True)).alias("in_order"), "factor"))
+
+
+def audit_saved_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Check every saved list before it is used again."""
+    return audit_lists(parse_saved_lines(Corpus(spark, root).table("saved_lists")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 MERGE_SAVED_TOP_LISTS_SQL = "WITH" + S.SAVED_PARSE_CTE + """

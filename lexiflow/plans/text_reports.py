@@ -17,7 +17,8 @@ from lexiflow.operators.counts import count_words, sum_counts
 from lexiflow.operators.ranking import top_words, top_words_by
 from lexiflow.operators.tokens import words
 from lexiflow.sources.sinks import refuse_existing, write_counts, write_counts_by
-from lexiflow.sources.lists import stop_words_from
+from lexiflow.sources.lists import read_pattern_file, read_stop_file, stop_words_from
+from lexiflow.sources.textfiles import read_corpus
 
 
 def _stop_frame(df: DataFrame, stop_words) -> DataFrame | None:
@@ -71,3 +72,14 @@ def full_report(df: DataFrame, by: str, out: str | None = None, k: int = 100, **
                     .select(F.col("doc").alias(by), "word", "cnt", "rnk"), f"{out}/documents", [by])
     write_counts(staged.where(F.col("scope") == "total").select("word", "cnt", "rnk"), f"{out}/total")
     return staged
+
+
+def folder_report(spark: SparkSession, folder: str, pattern_file: str, stop_file: str, out: str, k: int = 100) -> DataFrame:
+    """Both reports for the ``.txt`` files of a folder, with the word lists read from files.
+
+    Fails before it writes anything when the folder is missing or has no
+    document, when a list file can't be read and when ``out`` exists.
+    """
+    refuse_existing(spark, out)
+    return full_report(read_corpus(spark, folder), "doc", out=out, k=k, patterns=read_pattern_file(spark, pattern_file),
+                       stop_words=read_stop_file(spark, stop_file))

@@ -7,7 +7,8 @@ import math
 import duckdb
 import pytest
 
-from lexiflow.plans import analytics, audits, documents, exports, reports, saved_lists, stages, upsert
+from lexiflow.plans import (analytics, audits, documents, exports, reports, saved_lists, stages, stored_reports, upsert,
+                            vocabulary, word_index)
 
 TABLES = ["corpus_files", "file_lines", "skip_patterns", "stop_words", "saved_lists", "documents"]
 
@@ -26,8 +27,8 @@ CASES = [
     (reports.stop_list_comparison, reports.STOP_LIST_COMPARISON_SQL),
     (reports.per_file_word_counts, reports.PER_FILE_WORD_COUNTS_SQL),
     (reports.per_file_top_words, reports.PER_FILE_TOP_WORDS_SQL),
-    (reports.incremental_report_refresh, reports.INCREMENTAL_REPORT_REFRESH_SQL),
-    (reports.resume_per_file_reports, reports.RESUME_PER_FILE_REPORTS_SQL),
+    (stored_reports.incremental_report_refresh, stored_reports.INCREMENTAL_REPORT_REFRESH_SQL),
+    (stored_reports.resume_per_file_reports, stored_reports.RESUME_PER_FILE_REPORTS_SQL),
     (reports.per_collection_top_words, reports.PER_COLLECTION_TOP_WORDS_SQL),
     (reports.per_language_top_words, reports.PER_LANGUAGE_TOP_WORDS_SQL),
     (reports.monthly_top_words, reports.MONTHLY_TOP_WORDS_SQL),
@@ -67,6 +68,10 @@ CASES = [
     (exports.full_word_report, exports.FULL_WORD_REPORT_SQL),
     (exports.folder_full_report, exports.FOLDER_FULL_REPORT_SQL),
     (upsert.current_file_counts_upsert, exports.CURRENT_FILE_COUNTS_UPSERT_SQL),
+    (stored_reports.nightly_report_run, stored_reports.NIGHTLY_REPORT_RUN_SQL),
+    (vocabulary.collection_keywords, vocabulary.COLLECTION_KEYWORDS_SQL),
+    (vocabulary.corpus_phrases, vocabulary.CORPUS_PHRASES_SQL),
+    (word_index.word_index, word_index.WORD_INDEX_SQL),
 ]
 
 
