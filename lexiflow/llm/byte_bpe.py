@@ -25,9 +25,7 @@ from pyspark.sql import types as T
 
 # The vocabulary's published split pattern: merges never cross the border of a match.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_PAIRS = 500_000
-MAX_PIECES = 600_000
+CACHED_PIECES = 600_000  # of a Python worker; about 1 kB each with the states that encode them
 PIECE_CHARS = 64
 DECODE_BLOCK = 1 << 16
 BATCH_ROWS = 500
@@ -42,8 +40,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Turns the bytes of one piece into token ids, one byte at a time."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], max_states: int = CACHED_PIECES // 3):
+        self.ranks, self.max_states = ranks, max_states
         self.tokens = {rank: token for token, rank in ranks.items()}
         numbers: dict[bytes, int] = {b"": 0}
         self.grown: dict[int, tuple[int, int | None]] = {}  # (prefix, byte) -> longer prefix, its token
@@ -91,7 +89,7 @@ class Transducer:
         pair = last << 32 | token
         found = self.follows.get(pair)
         if found is None:
-            if len(self.follows) >= MAX_PAIRS:
+            if len(self.follows) >= 2 * self.max_states:
                 self.follows.clear()
             found = self.follows[pair] = self._border_holds(last, token)
         return found
@@ -141,7 +139,7 @@ class Transducer:
         """Token ids of one piece."""
         number, out = 0, []
         for byte in piece:
-            if len(self.states) > MAX_STATES:
+            if len(self.states) > self.max_states:
                 state = self.states[number]
                 self._clear()
                 number = self._number(state)
@@ -154,14 +152,14 @@ class Transducer:
 class PieceIds(dict):
     """Packed ids by piece; common pieces are encoded once, and the table is bounded."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], cached: int = CACHED_PIECES):
         super().__init__()
-        self.transducer = Transducer(ranks)
+        self.cached, self.transducer = cached, Transducer(ranks, cached // 3)
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.transducer.encode(piece.encode()), dtype="<u4").tobytes()
         if len(piece) <= PIECE_CHARS:
-            if len(self) >= MAX_PIECES:
+            if len(self) >= self.cached:
                 self.clear()
             self[piece] = ids
         return ids
@@ -170,10 +168,10 @@ class PieceIds(dict):
 _compiled: list[tuple[dict[bytes, int], PieceIds]] = []
 
 
-def _piece_ids(ranks: dict[bytes, int]) -> PieceIds:
+def _piece_ids(ranks: dict[bytes, int], cached: int) -> PieceIds:
     """The table for these ranks, kept for the next task of the same Python worker."""
-    if not _compiled or _compiled[0][0] is not ranks:
-        _compiled[:] = [(ranks, PieceIds(ranks))]
+    if not _compiled or _compiled[0][0] is not ranks or _compiled[0][1].cached != cached:
+        _compiled[:] = [(ranks, PieceIds(ranks, cached))]
     return _compiled[0][1]
 
 
@@ -218,9 +216,9 @@ def _with_columns(df: DataFrame, source: str, targets: dict[str, T.DataType], ma
     return frame.mapInArrow(add, T.StructType([*frame.schema, *(T.StructField(*t) for t in targets.items())]))
 
 
-def _encoder(ranks: dict[bytes, int]):
+def _encoder(ranks: dict[bytes, int], cached: int = CACHED_PIECES):
     import regex
-    split, packed = regex.compile(PIECE_PATTERN).findall, _piece_ids(ranks)
+    split, packed = regex.compile(PIECE_PATTERN).findall, _piece_ids(ranks, cached)
     return lambda texts: pa.array([b"".join(map(packed.__getitem__, split(t.as_py() or ""))) for t in texts], pa.binary())
 
 
@@ -279,12 +277,15 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", tex
 
 
 def encode_and_decode(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids",
-                      decoded_col: str = "decoded") -> DataFrame:
-    """``encode_texts`` and ``decode_ids`` in one pass, to check ids while they are at hand."""
+                      decoded_col: str = "decoded", cached: int = CACHED_PIECES) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass, to check ids while they are at hand.
+
+    A smaller ``cached`` saves memory in every Python worker and takes more time.
+    """
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        encode, decode = _encoder(shared.value), _decoder(shared.value)
+        encode, decode = _encoder(shared.value, cached), _decoder(shared.value)
 
         def both(texts):
             ids = encode(texts)

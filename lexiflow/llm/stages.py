@@ -47,6 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
-    encoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), byte_ranks())
+    # Workers of the other stages stay alive beside these, so each keeps less.
+    encoded = encode_and_decode(docs.select("doc_id", "lang", "source", "text"), byte_ranks(), cached=300_000)
     return encoded.select("doc_id", "lang", "source", F.expr("length(ids) div 4").alias("n_tokens"), "ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
