@@ -3,9 +3,8 @@
 Plan shape: the delivered lines are semi-joined (or joined, when file
 attributes are carried) with the current files, then de-duplicated on
 ``(file_id, line_no)``, keeping the first arrival (earliest ``loaded_at``,
-then the smaller text).  The de-duplication is a window limited to one row
-per key: Spark keeps one row per key in every map partition before the
-exchange, and the exchange is keyed by both columns, so one very large file
+then the smaller text).  The de-duplication is a window over an exchange that is
+keyed by both columns, so one very large file
 spreads over all partitions instead of landing in one task.  The join side is the current
 catalog: adaptive execution broadcasts it when its measured size is small and
 otherwise runs a sort-merge join, splitting skewed partitions.  With a
