@@ -29,6 +29,7 @@ class Corpus:
     spark: SparkSession
     root: str
     corpus_root: str = cat.CORPUS_ROOT
+    staged: str | None = None  # where ``stages.stage_corpus_lines`` has written the clean pieces
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
@@ -64,6 +65,9 @@ class Corpus:
         return corpus_lines(self.file_lines, self.files() if files is None else files, attrs)
 
     def pieces(self, files: DataFrame | None = None, attrs: tuple[str, ...] = ()) -> DataFrame:
+        """Pieces of lines; those of the current files come from the staged table if there is one."""
+        if self.staged and files is None and set(attrs) <= {"collection"}:
+            return self.spark.read.parquet(self.staged).select("file_id", "line_no", *attrs, "piece_no", "text")
         return line_pieces(self.lines(files, attrs))
 
     def words(self, files: DataFrame | None = None, attrs: tuple[str, ...] = (),

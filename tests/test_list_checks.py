@@ -2,7 +2,7 @@
 
 import pytest
 
-from lexiflow.plans.audits import check_skip_patterns
+from lexiflow.plans.audits import UnusableStopList, check_skip_patterns, validate_stop_words
 from lexiflow.sources.lists import InvalidPatternList, pattern_list
 
 ROWS = [
@@ -61,3 +61,11 @@ def test_missing_stop_list_fails_and_files_are_read(spark, scratch):
         read_pattern_file(spark, f"{scratch}/bad")
     with pytest.raises(AnalysisException):
         read_stop_file(spark, f"{scratch}/none").count()
+
+
+def test_a_list_that_can_never_match_is_warned_about(spark, scratch):
+    rows = [(1, "used", 1, "and"), (2, "shouted", 1, "AND"), (3, "shouted", 2, "the ")]
+    spark.createDataFrame(rows, "entry_id bigint, list_name string, line_no int, word string").write.parquet(f"{scratch}/stop_words.parquet")
+    with pytest.warns(UnusableStopList, match="'shouted'") as warned:
+        assert validate_stop_words(spark, scratch).count() == 3
+    assert sum(w.category is UnusableStopList for w in warned) == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.plans.corpus import Corpus
 from lexiflow.plans.reports import corpus_counts, per_file_top_words
+from lexiflow.plans.stages import load_corpus_lines
 from lexiflow.plans.stored_reports import (REFRESH_SINCE, refresh_reports, resume_reports, save_lists, stored_reports,
                                            update_reports)
 from lexiflow.plans.word_index import NoIndex, build_index, concordance, look_up, read_index
@@ -67,6 +68,14 @@ def test_a_stopped_run_leaves_the_last_version_readable(spark, scratch, versions
     assert [r[2] for r in rows(stored_reports(store)) if r[0] == "total"] == ["king", "queen"]
 
 
+def test_reports_start_from_staged_lines(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    load_corpus_lines(spark, root, f"{scratch}/lines")
+    staged = corpus_counts(Corpus(spark, root, staged=f"{scratch}/lines"))
+    assert rows(staged) == rows(corpus_counts(Corpus(spark, root)))
+    assert all("lines" in path for path in Corpus(spark, root, staged=f"{scratch}/lines").pieces().inputFiles())
+
+
 def test_resumed_lists_are_saved_once(spark, data_root, versions):
     c, store = Corpus(spark, f"{data_root}/sf0.001"), FileStore(versions)
     none = spark.createDataFrame([], "file_id bigint")
