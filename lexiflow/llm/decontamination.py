@@ -113,7 +113,7 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
     scanned = materialize(
         docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col).alias("row_key"),
                     F.col(text_col).alias("text"))
-        .mapInArrow(scan, f"id {dict(docs.dtypes)[id_col]}, row_key bigint, n_words bigint, "
+        .mapInArrow(scan, f"id {dict(docs.dtypes)[id_col]}, row_key struct<a:bigint,b:bigint>, n_words bigint, "
                           "hits array<struct<start:bigint,length:bigint,window:bigint>>"), "document-windows")
 
     windows = materialize(items.select("item", "length", F.explode("windows").alias("window")).distinct(),
@@ -135,7 +135,8 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str,
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
-    return F.xxhash64(id_col, text_col)
+    # Two hashes: among very many texts some share one of 64 bits.
+    return F.struct(F.xxhash64(id_col, text_col).alias("a"), F.xxhash64(text_col, id_col).alias("b"))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -11,6 +11,7 @@ one row of counts per language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiflow.llm.text_arrays import FOLD_ASCII, text_bytes, word_bounds
+from lexiflow.llm.text_arrays import BLOCK_BYTES, FOLD_ASCII, text_bytes, word_bounds
 
 SWITCH_PENALTY = 12.0
+BLOCK_WORDS = 1 << 17
 GRAMS = 1 << 16
 UNKNOWN = "und"
 RULED_OUT = -100.0
@@ -30,20 +32,48 @@ RULED_OUT = -100.0
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
-# Script of a character by the first byte of its UTF-8 form; 0 says nothing.
-SCRIPTS = np.zeros(256, dtype=np.int64)
-for script, ranges in enumerate((
-        ((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA)),  # Latin
-        ((0xCE, 0xCF),),                             # Greek
-        ((0xD0, 0xD4),),                             # Cyrillic
-        ((0xD6, 0xD7),),                             # Hebrew
-        ((0xD8, 0xDB),),                             # Arabic
-        ((0xE0, 0xE1),),                             # Indic, Thai, Georgian, Ethiopic and their neighbours
-        ((0xE3, 0xE9),),                             # kana and Han
-        ((0xEA, 0xED),)), 1):                        # Hangul
-    for low, high in ranges:
-        SCRIPTS[low:high + 1] = script
-N_SCRIPTS = int(SCRIPTS.max()) + 1
+# Code points of the scripts that tell languages apart; other letters say nothing.
+SCRIPT_RANGES = (
+    ((0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x2BF), (0x1E00, 0x1EFF)),       # Latin
+    ((0x380, 0x3FF), (0x1F00, 0x1FFF)),                                  # Greek
+    ((0x400, 0x53F),),                                                   # Cyrillic
+    ((0x540, 0x57F),),                                                   # Armenian
+    ((0x5C0, 0x5FF),),                                                   # Hebrew
+    ((0x600, 0x6FF), (0x740, 0x77F)),                                    # Arabic
+    ((0x900, 0x97F),),                                                   # Devanagari
+    ((0x980, 0x9FF),),                                                   # Bengali
+    ((0xA00, 0xA7F),),                                                   # Gurmukhi
+    ((0xA80, 0xAFF),),                                                   # Gujarati
+    ((0xB80, 0xBFF),),                                                   # Tamil
+    ((0xC00, 0xC7F),),                                                   # Telugu
+    ((0xC80, 0xCFF),),                                                   # Kannada
+    ((0xD00, 0xD7F),),                                                   # Malayalam
+    ((0xE00, 0xE7F),),                                                   # Thai
+    ((0x1080, 0x10FF),),                                                 # Georgian, and the end of Myanmar
+    ((0x1200, 0x137F),),                                                 # Ethiopic
+    ((0x3040, 0x30FF),),                                                 # kana
+    ((0x3400, 0x9FFF),),                                                 # Han
+    ((0xAC00, 0xD7BF),),                                                 # Hangul
+)
+N_SCRIPTS = len(SCRIPT_RANGES) + 1
+
+
+def _script_table() -> np.ndarray:
+    """Script number by the first two bytes of a character, which tell up to 64 code points apart."""
+    table = np.zeros((256, 256), dtype=np.int8)
+    for script, ranges in enumerate(SCRIPT_RANGES, 1):
+        for low, high in ranges:
+            for point in [*range(low, high + 1, 64), high]:
+                first, *rest = chr(point).encode()
+                if len(rest) == 2:
+                    table[first, rest[0]] = script
+                elif rest:
+                    table[first] = script
+            table[low:min(high, 0x7F) + 1] = script
+    return table.ravel()
+
+
+SCRIPTS = _script_table()
 SLOTS = GRAMS + N_SCRIPTS
 
 
@@ -58,8 +88,20 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (codes >> np.uint32(16)).astype(np.intp), *word_bounds(data, LETTERS)
 
 
+def _parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """A text in blocks cut between words, as the arrays over a block take many bytes for each of its own."""
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + BLOCK_BYTES, side="right")))
+        yield data[starts[first]:ends[last - 1]]
+        first = last
+
+
 def _word_scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.maximum.reduceat(np.where(LETTERS[data], SCRIPTS[data], 0), starts)
+    pairs = data.astype(np.uint16) << np.uint16(8)
+    pairs[:-1] |= data[1:]
+    # Bytes inside a character are none of the table's first bytes.
+    return np.maximum.reduceat(np.where(LETTERS[data], SCRIPTS[pairs], 0), starts)
 
 
 def has_letter(data: np.ndarray) -> bool:
@@ -75,31 +117,47 @@ class LanguageModel:
     written_in: np.ndarray  # script x language
 
     def word_scores(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores by word and language, and the words' bounds."""
-        codes, starts, ends = _words(data)
-        sums = np.zeros((len(data) + 1, len(self.languages)))
-        np.cumsum(self.weights[codes], axis=0, dtype=np.float64, out=sums[1:])
-        scores = sums[ends] - sums[starts]
-        scores[~self.written_in[_word_scripts(data, starts)]] = RULED_OUT
+        """Scores by word and language, and the words' bounds; long texts are scored in blocks cut between words."""
+        starts, ends = word_bounds(data, LETTERS)
+        scores = np.empty((len(starts), len(self.languages)), dtype=np.float32)
+        first = 0
+        for part in _parts(data, starts, ends):
+            codes, lows, highs = _words(part)
+            sums = np.zeros((len(part) + 1, len(self.languages)))
+            np.cumsum(self.weights[codes], axis=0, dtype=np.float64, out=sums[1:])
+            block = sums[highs] - sums[lows]
+            block[~self.written_in[_word_scripts(part, lows)]] = RULED_OUT
+            scores[first:first + len(lows)] = block
+            first += len(lows)
         return scores, starts, ends
 
 
+def _one_language(scores: np.ndarray, best: int, penalty: float) -> bool:
+    """Whether no stretch gains enough in another language to pay for its share of the switches."""
+    total, lowest = np.zeros(scores.shape[1]), np.zeros(scores.shape[1])
+    for first in range(0, len(scores), BLOCK_WORDS):
+        block = scores[first:first + BLOCK_WORDS]
+        gains = total + np.cumsum(block - block[:, [best]], axis=0, dtype=np.float64)
+        before = np.minimum.accumulate(np.vstack([np.minimum(lowest, total), gains[:-1]]), axis=0)
+        if (gains - before).max() > penalty / 2:
+            return False
+        total, lowest = gains[-1], before[-1]
+    return True
+
+
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The best language of each word when a switch costs ``penalty``."""
-    best = int(scores.sum(axis=0).argmax())
-    # No stretch gains enough elsewhere to pay for its share of the switches: the text has one language.
-    gains = np.cumsum(scores - scores[:, [best]], axis=0)
-    lowest = np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gains[:-1]]), axis=0)
-    if (gains - lowest).max() <= penalty / 2:
-        return np.full(len(scores), best)
-    came = np.empty(scores.shape, dtype=np.int32)
+    best = int(scores.sum(axis=0, dtype=np.float64).argmax())
+    if _one_language(scores, best, penalty):
+        return np.full(len(scores), best, dtype=np.int16)
+    came = np.empty(scores.shape, dtype=np.int16)
     total, stay = np.zeros(scores.shape[1]), np.arange(scores.shape[1])
     for i, row in enumerate(scores):
         top = int(total.argmax())
         switch = total < total[top] - penalty
         came[i] = np.where(switch, top, stay)
         total = np.where(switch, total[top] - penalty, total) + row
-    path = np.empty(len(scores), dtype=np.intp)
+    path = np.empty(len(scores), dtype=np.int16)
     path[-1] = total.argmax()
     for i in range(len(scores) - 1, 0, -1):
         path[i - 1] = came[i, path[i]]
@@ -114,12 +172,13 @@ def label_text(data: np.ndarray | None, model: LanguageModel, penalty: float = S
     path = best_path(scores, penalty)
     sizes = np.bincount(path, weights=ends - starts, minlength=len(model.languages))
     main = int(sizes.argmax())
-    own = scores[path == main].sum(axis=0)
+    own = scores[path == main].sum(axis=0, dtype=np.float64)
     margin = own[main] - np.delete(own, main).max(initial=-np.inf)
     score = float(sizes[main] / sizes.sum() / (1 + np.exp(-np.clip(margin, -30, 30))))
     first = np.flatnonzero(np.diff(path, prepend=-1))
-    places = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     last = np.append(first[1:], len(path)) - 1
+    places = np.zeros(len(data) + 1, dtype=np.int32)
+    np.cumsum((data & 0xC0) != 0x80, dtype=np.int32, out=places[1:])
     spans = [{"start": int(places[starts[a]]), "end": int(places[ends[b]]), "lang": model.languages[path[a]]}
              for a, b in zip(first, last)]
     return model.languages[main], score, spans
@@ -132,13 +191,13 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, data in zip(batch.column("lang").to_pylist(), text_bytes(batch.column("text"))):
-                codes, starts, ends = _words(data)
-                if len(starts):
-                    inside = np.zeros(len(data) + 1, dtype=np.int8)
+                for part in _parts(data, *word_bounds(data, LETTERS)):
+                    codes, starts, ends = _words(part)
+                    inside = np.zeros(len(part) + 1, dtype=np.int8)
                     inside[starts], inside[ends] = 1, -1
                     total = totals.setdefault(lang, np.zeros(SLOTS, dtype=np.int64))
-                    total += np.bincount(codes[np.cumsum(inside[:-1]) > 0], minlength=SLOTS)
-                    total[GRAMS:] += np.bincount(_word_scripts(data, starts), minlength=N_SCRIPTS)
+                    total += np.bincount(codes[np.cumsum(inside[:-1], dtype=np.int8) > 0], minlength=SLOTS)
+                    total[GRAMS:] += np.bincount(_word_scripts(part, starts), minlength=N_SCRIPTS)
         for lang, total in totals.items():
             slots = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots)), pa.array(slots), pa.array(total[slots])],

@@ -27,6 +27,7 @@ from lexiflow.llm.license_texts import TEMPLATES
 from lexiflow.llm.text_arrays import ALPHANUMERIC, FOLD_ASCII, span_hashes, text_bytes, word_bounds
 
 MIN_COVERAGE = 0.8
+DENSITY_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -117,31 +118,68 @@ class Templates:
         return [t for t, n in zip(self.templates, most.tolist()) if n >= min_coverage * len(t.words)]
 
 
+class Density:
+    """How many words of a template follow each place of a text, within the template's length.
+
+    The best place is looked up among the maxima of blocks, and a change updates
+    only the blocks that it reaches, so many notices in one text cost no more each.
+    """
+
+    def __init__(self, shared: np.ndarray, size: int) -> None:
+        self.shared, self.size = shared, size
+        self.sums = np.zeros(-(-len(shared) // DENSITY_BLOCK) * DENSITY_BLOCK, dtype=np.int32)
+        self.best = np.zeros(len(self.sums) // DENSITY_BLOCK, dtype=np.int32)
+        self._update(0, len(shared))
+
+    def _update(self, start: int, end: int) -> None:
+        sums = np.concatenate([[0], np.cumsum(self.shared[start:end + self.size], dtype=np.int32)])
+        self.sums[start:end] = sums[np.minimum(np.arange(end - start) + self.size, len(sums) - 1)] - sums[:end - start]
+        first, last = start // DENSITY_BLOCK, -(-end // DENSITY_BLOCK)
+        self.best[first:last] = self.sums[first * DENSITY_BLOCK:last * DENSITY_BLOCK].reshape(-1, DENSITY_BLOCK).max(axis=1)
+
+    def densest(self) -> tuple[int, int]:
+        """The first place with the most words, and their number."""
+        block = int(self.best.argmax()) * DENSITY_BLOCK
+        at = block + int(self.sums[block:block + DENSITY_BLOCK].argmax())
+        return at, int(self.sums[at])
+
+    def clear(self, start: int, end: int) -> None:
+        """Take the words from ``start`` to ``end`` out of the count."""
+        end = min(end, len(self.shared))
+        self.shared[start:end] = False
+        self._update(max(0, start - self.size + 1), end)
+
+
+def _without_overlaps(hits: list[dict]) -> list[dict]:
+    """Of overlapping hits the best one, in order of place."""
+    starts: list[int] = []
+    kept: list[dict] = []
+    for hit in sorted(hits, key=lambda h: (-h["coverage"] * h["words"], h["start"], h["license"])):
+        at = bisect_left(starts, hit["start"])
+        if (at == 0 or kept[at - 1]["end"] <= hit["start"]) and (at == len(kept) or hit["end"] <= starts[at]):
+            starts.insert(at, hit["start"])
+            kept.insert(at, hit)
+    return kept
+
+
 def scan_text(words: np.ndarray, templates: Templates, min_coverage: float) -> list[dict]:
     """Places of all templates in a text's word hashes, the best one where several overlap."""
     found = []
-    for known in templates.within_reach(words, min_coverage):
+    for known in templates.within_reach(words, min_coverage) if len(words) else ():
         template, size = known.words, len(known.words)
-        shared = np.isin(words, template).astype(np.int64)
+        density = Density(np.isin(words, template), size)
         while True:
-            # Words of the template within its own length from each place.
-            sums = np.concatenate([[0], np.cumsum(shared), np.full(size, shared.sum())])
-            dense = sums[size:size + len(words)] - sums[:len(words)]
-            at = int(dense.argmax()) if len(dense) else 0
-            if not len(dense) or dense[at] < 0.75 * min_coverage * size:
+            at, most = density.densest()
+            if most < 0.75 * min_coverage * size:
                 break
             low, high = max(0, at - size // 4), at + size + size // 4 + 1
             pairs = align(words[low:high].tolist(), template.tolist())
             if len(pairs) >= min_coverage * size and known.told_apart(pairs):
                 found.append({"license": known.license, "coverage": len(pairs) / size, "start": low + pairs[0][0],
                               "end": low + pairs[-1][0] + 1, "words": len(pairs)})
-                shared[low + pairs[0][0]:low + pairs[-1][0] + 1] = 0
-            shared[at:at + size] = 0
-    kept: list[dict] = []
-    for hit in sorted(found, key=lambda h: (-h["coverage"] * h["words"], h["start"], h["license"])):
-        if all(hit["end"] <= k["start"] or k["end"] <= hit["start"] for k in kept):
-            kept.append(hit)
-    return sorted(kept, key=lambda h: h["start"])
+                density.clear(low + pairs[0][0], low + pairs[-1][0] + 1)
+            density.clear(at, at + size)
+    return _without_overlaps(found)
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text", licenses_col: str = "licenses",

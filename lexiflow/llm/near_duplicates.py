@@ -251,7 +251,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = _classified(docs, id_col, text_col, shingle_words, percent)
     first = (rows.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "row_key")).alias("row"))
-             .select("row.row_key").union(rows.where("class is null").select("row_key")).distinct())
+             .select("row.*").union(rows.where("class is null").select("id", "row_key")).distinct())
+    # The id stands beside the hash: among very many texts some share a hash.
+    first = materialize(first.toDF("_id", "_key"), "kept-rows")
     key = free_name(docs, "row_key")
-    return (docs.withColumn(key, _row_key(id_col, text_col)).join(materialize(first.toDF(key), "kept-rows"), key, "left_semi")
-            .dropDuplicates([key]).drop(key))
+    docs = docs.withColumn(key, _row_key(id_col, text_col))
+    same = (docs[key] == first["_key"]) & docs[id_col].cast("bigint").eqNullSafe(first["_id"])
+    return docs.join(first, same, "left_semi").dropDuplicates([id_col, key]).drop(key)

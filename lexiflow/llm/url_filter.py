@@ -12,8 +12,6 @@ of all pages is one row from then on.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +22,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MAX_BAD_SHARE = 0.3
 BOUND_DEVIATIONS = 1.64  # one-sided 95 per cent
 STRENGTHS = (1.0, 1000.0)  # least and greatest strength of a prior, in pages
-# Suffixes of two labels below which domains are registered.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "co.za", "com.br")
+# Countries register names below their own code, or below a general label in front of it, as in co.uk.
+SUFFIX = r"(?:(?:ac|co|com|edu|go|gob|gouv|gov|ltd|mil|ne|net|or|org|plc|sch)\.[a-z]{2}|[^.]*)"
+ADDRESS = r"^[0-9.]+$|^\["
 
 
 def _after_scheme(url: Column) -> Column:
@@ -42,10 +41,19 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(_after_scheme(url), "^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
-    """The host's last two labels, or three below a suffix of two."""
-    return F.when(F.substring_index(host, ".", -2).isin(*long_suffixes), F.substring_index(host, ".", -3)).otherwise(
-        F.substring_index(host, ".", -2))
+def _name(host: Column) -> Column:
+    return F.regexp_replace(host, ":[0-9]*$", "")
+
+
+def host_suffix(host: Column) -> Column:
+    """What names are registered below, such as ``com`` or ``co.uk``; empty for an IP address."""
+    return F.when(_name(host).rlike(ADDRESS), "").otherwise(F.regexp_extract(_name(host), rf"(?:^|\.)({SUFFIX})$", 1))
+
+
+def registered_domain(host: Column) -> Column:
+    """The host's suffix and the label before it; an IP address stays whole, a port does not."""
+    return F.when(_name(host).rlike(ADDRESS), _name(host)).otherwise(
+        F.regexp_extract(_name(host), rf"(?:^|(?<=\.))(?:[^.]+\.)?{SUFFIX}$", 0))
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -90,7 +98,7 @@ def host_reputations(pages: DataFrame, host_col: str = "host", bad_col: str = "b
     hosts = materialize(
         pages.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host")).agg(
             F.count(bad_col).alias("n"), F.count_if(F.col(bad_col)).alias("bad"))
-        .withColumns({"domain": registered_domain(F.col("host")), "suffix": F.regexp_extract("host", "[^.]*$", 0)}), "hosts")
+        .withColumns({"domain": registered_domain(F.col("host")), "suffix": host_suffix(F.col("host"))}), "hosts")
     labelled = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     overall = (labelled.bad + 0.5) / (labelled.n + 1) if labelled.n else 0.5
     mean = (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("expected")
