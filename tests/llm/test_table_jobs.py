@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexiflow.llm import jobs
 from lexiflow.llm.languages import SCRIPT_RANGES, _word_scripts
 from lexiflow.llm.license_scan import find_licenses
-from lexiflow.llm.secret_scan import find_secrets, fit_string_model, ordinary_identifiers, random_strings, redact
+from lexiflow.llm.secret_scan import TOKEN, find_secrets, fit_string_model, random_strings, redact
 from lexiflow.llm.url_filter import host_suffix, registered_domain
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -124,15 +124,15 @@ def test_a_text_of_many_secrets(spark):
     letters = random.Random(4)
     name = lambda n: "".join(letters.choices(string.ascii_letters + string.digits, k=n))
     text = "é " + "\n".join(f"password: {name(16)} then {name(30)} or secret={name(22)}/x" for _ in range(1500))
-    ordinary = spark.createDataFrame([(" ".join("".join(letters.choices(string.ascii_lowercase, k=8)) for _ in range(4000)),)], "text string")
-    model = fit_string_model(random_strings(spark, 300), ordinary_identifiers(ordinary))
-    found = find_secrets(spark.createDataFrame([(text,)], "text string"), model)
+    # Without a limit every long token outside the rules' spans counts as random.
+    model = fit_string_model(random_strings(spark, 10), random_strings(spark, 10))
+    found = find_secrets(spark.createDataFrame([(text,)], "text string"), model, min_log_ratio=-1e9)
     row = found.select("secrets", redact(F.col("text"), F.col("secrets"), "#").alias("masked")).first()
     rules = [(start, end) for start, _, _, end in rule_spans(text)]
     assert [(s.start, s.end) for s in row.secrets if s.kind != "random"] == rules
     taken = {i for start, end in rules for i in range(start, end)}
-    assert not any(i in taken for s in row.secrets if s.kind == "random" for i in range(s.start, s.end))
-    assert sum(s.kind == "random" for s in row.secrets) > 1400
+    assert [(s.start, s.end) for s in row.secrets if s.kind == "random"] == [
+        m.span() for m in re.finditer(TOKEN, text) if taken.isdisjoint(range(*m.span()))]
     masked, at = [], 0
     for s in row.secrets:
         masked += [text[at:s.start], "#"]
