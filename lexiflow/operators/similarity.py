@@ -1,34 +1,41 @@
-"""Exact set-similarity join (Jaccard) by prefix filtering.
-
-Every pair of sets with Jaccard >= t is found, none missed, without
-comparing all pairs.  Words are ordered globally from rare to common; two
-sets with Jaccard >= t must share a word among the first
-``|s| - ceil(t * |s|) + 1`` words of each (the prefix).  Candidates are
-pairs sharing a prefix word whose sizes are compatible
-(``t * |b| <= |a| <= |b|``); their exact intersection is then counted with
-an equi-join on (set, word).  Prefixes favour rare words, so the groups that
-produce candidates are small; common words, which would form the large
-groups, rarely fall inside a prefix.
-
-Reference: Vernica, Carey, Li, "Efficient parallel set-similarity joins
-using MapReduce", SIGMOD 2010.
+"""Exact set-similarity join (Jaccard) by small sketches of the sets.
+
+Every pair of sets with Jaccard >= t is found, none missed.  Two such sets
+differ in at most ``(1 - t) / (1 + t) * (|a| + |b|)`` words.  The sketch of a
+set has one bit per bucket of word hashes, set when the bucket holds an odd
+number of its words, so two sketches never differ in more bits than their sets
+do in words.  Pairs whose sketches differ too much are dropped without a look
+at their words; the words of the few others are then counted exactly.
+
+Sketches are about as many bits long as their sets have words.  They are
+compared in blocks of bounded size, one pair of blocks at a time, and only with
+those of sets of similar size.  The number of comparisons is still the square
+of the number of sets, but one costs well under a microsecond, however common
+the words are.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.session import materialize
+
+# Sketches in a block, and the bits that all of them may have together.
+BLOCK_SETS = 4096
+BLOCK_BITS = 1 << 24
+
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``set_a < set_b`` with Jaccard >= threshold over distinct words.
 
     ``sets`` holds one row per (set_id, word); repeats are ignored.  Exact
-    copies are collapsed first (see ``copy_groups``), so the prefix join runs
-    over distinct sets only; a large group of copies then costs its output
-    pairs, not a quadratic candidate list per shared prefix word.
+    copies are collapsed first (see ``copy_groups``), so only distinct sets are
+    compared; a large group of copies then costs no more than its output pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
@@ -87,24 +94,65 @@ def copy_groups(members: DataFrame, prints: DataFrame | None = None) -> DataFram
             .select("set_id", F.coalesce(F.col("rep"), F.col("set_id")).alias("rep")))
 
 
+def sketches(members: DataFrame, threshold: float) -> DataFrame:
+    """``set_id, size, level, bits``: the sketches of every set, one for each level it is compared at.
+
+    A set of 2^n words or more, but fewer than 2^(n + 1), is at home on level n.
+    Two sets are compared on the higher of their home levels.
+    """
+    above = math.ceil(-math.log2(threshold))
+
+    def draw(batches):
+        for sets in batches:
+            drawn = []
+            for set_id, hashes in zip(sets["set_id"], sets["hashes"]):
+                home = len(hashes).bit_length() - 1
+                for level in range(home, home + above + 1):
+                    buckets = max(64, 2 << level)
+                    held = np.bincount(hashes & (buckets - 1), minlength=buckets)
+                    drawn.append((set_id, len(hashes), level, np.packbits(held & 1).tobytes()))
+            yield pd.DataFrame(drawn, columns=["set_id", "size", "level", "bits"])
+
+    kind = members.schema["set_id"].dataType.simpleString()
+    return (members.groupBy("set_id").agg(F.collect_list(F.xxhash64("word")).alias("hashes"))
+            .mapInPandas(draw, f"set_id {kind}, size bigint, level int, bits binary"))
+
+
+def close_sketches(drawn: DataFrame, threshold: float) -> DataFrame:
+    """``set_a, set_b, size_a, size_b``: all pairs that can reach the threshold by their sizes and sketches."""
+    levels = drawn.groupBy("level").agg(F.count(F.lit(1)).alias("sets"), F.sum(8 * F.octet_length("bits")).alias("held")).select(
+        "level", F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("held") / BLOCK_BITS)).alias("blocks"))
+    dealt = (drawn.join(F.broadcast(levels), "level")
+             .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+    def compare(key, sets):
+        level, low, high = key
+        signs = 1 - 2 * np.unpackbits(np.frombuffer(b"".join(sets["bits"]), np.uint8)).reshape(len(sets), -1).astype(np.float32)
+        ids, size, first = sets["set_id"].to_numpy(), sets["size"].to_numpy(), sets["block"].to_numpy() == low
+        right = np.flatnonzero(sets["block"].to_numpy() == high)
+        found = []
+        for left in np.array_split(np.flatnonzero(first), max(1, first.sum() // 512)):
+            a, b = size[left][:, None], size[right][None, :]
+            differ = (signs.shape[1] - signs[left] @ signs[right].T) / 2
+            close = ((differ <= (1 - threshold) / (1 + threshold) * (a + b) + 1e-6)
+                     & (np.minimum(a, b) >= threshold * np.maximum(a, b) - 1e-6) & (np.maximum(a, b) >= 1 << level))
+            if low == high:
+                close &= ids[left][:, None] < ids[right][None, :]
+            i, j = np.nonzero(close)
+            found.append(pd.DataFrame({"a": ids[left[i]], "b": ids[right[j]], "size_a": size[left[i]], "size_b": size[right[j]]}))
+        return pd.concat(found)
+
+    kind = drawn.schema["set_id"].dataType.simpleString()
+    pairs = dealt.select("set_id", "size", "bits", "level", "block", "low", "high").groupBy("level", "low", "high").applyInPandas(
+        compare, f"a {kind}, b {kind}, size_a bigint, size_b bigint")
+    return pairs.select(F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "size_a", "size_b")
+
+
 def _similar_distinct(members: DataFrame, threshold: float) -> DataFrame:
-    """The prefix-filtered similarity join over sets with distinct word lists."""
-    freq = members.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
-    sizes = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("size"))
-    ordered = members.join(freq, "word").join(sizes, "set_id")
-    # prefix length: size - ceil(t * size) + 1 (a small epsilon guards float error)
-    prefix_len = (F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - F.lit(1e-9)) + 1)
-    rare_first = Window.partitionBy("set_id").orderBy(F.col("_df").asc(), F.col("word").asc())
-    prefixes = (ordered.withColumn("_pos", F.row_number().over(rare_first))
-                .where(F.col("_pos") <= prefix_len).select("set_id", "word", "size"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    candidates = (a.join(b, (F.col("a.word") == F.col("b.word"))
-                         & (F.col("a.set_id") < F.col("b.set_id"))
-                         & (F.col("a.size") >= F.col("b.size") * F.lit(threshold) - F.lit(1e-9))
-                         & (F.col("b.size") >= F.col("a.size") * F.lit(threshold) - F.lit(1e-9)))
-                  .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"),
-                          F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b"))
-                  .distinct())
+    """The similarity join over sets with distinct word lists."""
+    candidates = materialize(close_sketches(materialize(sketches(members, threshold), "set_sketches"), threshold), "close_sets")
     ma = members.select(F.col("set_id").alias("set_a"), "word")
     mb = members.select(F.col("set_id").alias("set_b"), "word")
     inter = (candidates.join(ma, "set_a").join(mb, ["set_b", "word"])
@@ -113,8 +161,3 @@ def _similar_distinct(members: DataFrame, threshold: float) -> DataFrame:
     return (inter.withColumn("jaccard", jaccard)
             .where(F.col("jaccard") >= F.lit(threshold) - F.lit(1e-12))
             .select("set_a", "set_b", "jaccard"))
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    """Prefix length of a set of ``size`` words for a Jaccard threshold."""
-    return size - math.ceil(size * threshold - 1e-9) + 1

@@ -6,7 +6,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexiflow.operators.similarity import similar_sets
+from lexiflow.operators.similarity import close_sketches, similar_sets, sketches
 from lexiflow.operators.sketches import approx_quantiles, frequent_words
 
 
@@ -77,3 +77,13 @@ def test_frequent_words_keeps_words_that_all_occur_once(spark):
     words = spark.range(5000).selectExpr("concat('w', id) AS word")
     got = frequent_words(words, 63).collect()
     assert len(got) >= 100 and all(1 <= r.est_cnt <= 1 + 5000 / 64 for r in got)
+
+
+def test_only_close_sets_are_compared_word_by_word(spark):
+    # Made-up sets that all share half of their words, so that common words tell nothing; sets 0 and 1 are close.
+    rng = random.Random(5)
+    sets = [set(range(150)) | set(rng.sample(range(150, 900), 150)) for _ in range(120)]
+    sets[1] = set(sorted(sets[0])[5:])
+    members = spark.createDataFrame([(i, f"w{w}") for i, s in enumerate(sets) for w in s], "set_id long, word string")
+    pairs = [(r.set_a, r.set_b) for r in close_sketches(sketches(members, 0.8), 0.8).collect()]
+    assert (0, 1) in pairs and len(pairs) == len(set(pairs)) < 20
