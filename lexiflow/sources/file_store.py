@@ -36,7 +36,8 @@ class StoredVersion:
         if not parts:
             return self.table(table).withColumn("run", F.lit(0)).limit(0)
         stored = self.spark.read.parquet(*(f"{root}/{part}/{table}" for part in parts))
-        part = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)/[^/]+/[^/]+$", 1)
+        # Evaluated for every row: cutting at slashes is far cheaper than a regular expression on a long path.
+        part = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -3), "/", 1)
         return stored.withColumn("part", part).join(files, ["file_id", "part"]).drop("part")
 
     def table(self, name: str) -> DataFrame:

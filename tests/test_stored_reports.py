@@ -54,6 +54,14 @@ def test_a_night_recounts_only_grown_and_new_files(spark, scratch, versions):
         ("king", 2, 2), ("queen", 1, 2), ("sword", 1, 2)]
 
 
+def test_stored_rows_find_their_run_without_a_regular_expression(spark, scratch, versions):
+    store = FileStore(versions)
+    update_reports(small_corpus(spark, scratch, [(1, 1, "king", 1)]), store)
+    counts = store.current().rows("counts")
+    assert rows(counts.select("file_id", "word", "run")) == [(1, "king", 1)]
+    assert "regexp" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_stopped_run_leaves_the_last_version_readable(spark, scratch, versions, monkeypatch):
     store = FileStore(versions)
     c = small_corpus(spark, scratch, [(1, 1, "king", 1), (2, 1, "queen", 9)])
