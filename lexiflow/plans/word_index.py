@@ -22,9 +22,9 @@ class NoIndex(LookupError):
 
 def concordance(c: Corpus) -> DataFrame:
     """``word, file_id, cnt, lines``: occurrences in a file, and the numbers of the lines that hold the word."""
-    per_line = c.words(positions=True).groupBy("word", "file_id", "line_no").count()
-    return per_line.groupBy("word", "file_id").agg(
-        F.sum("count").alias("cnt"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+    # One aggregate only: one by line before it would hold nearly every occurrence of a task in memory.
+    return c.words(positions=True).groupBy("word", "file_id").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("lines"))
 
 
 def build_index(c: Corpus, store: Versions) -> None:

@@ -105,6 +105,14 @@ def test_a_refresh_leaves_other_lists_untouched(spark, data_root, versions):
         r.file_id: 2 if r.file_id in recent else 1 for r in c.files().collect()}
 
 
+def test_a_concordance_lists_each_line_once(spark, scratch):
+    index = concordance(small_corpus(spark, scratch, [(1, 2, "king king", 1), (1, 1, "king, queen", 1), (2, 1, "king", 1)]))
+    assert rows(index.select("word", "file_id", "cnt", "lines")) == [
+        ("king", 1, 3, [1, 2]), ("king", 2, 1, [1]), ("queen", 1, 1, [1])]
+    # A second aggregate, by line, would hold nearly every occurrence of a task in memory.
+    assert index._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [word") == 1
+
+
 def test_a_lookup_reads_few_files_and_the_old_index_stays(spark, data_root, versions):
     c = Corpus(spark, f"{data_root}/sf0.01")
     with pytest.raises(NoIndex):
