@@ -12,6 +12,7 @@ from lexiflow.operators.models import (page_rank, predict_naive_bayes, spherical
 from lexiflow.operators.ranking import positions
 from lexiflow.plans.corpus import Corpus
 from lexiflow.plans.reports import file_counts
+from lexiflow.session import materialize
 
 # Files with fewer word occurrences than this get no language prediction.
 MIN_WORDS_FOR_LANGUAGE = 20
@@ -23,8 +24,11 @@ def _doc_counts(per_file: DataFrame) -> DataFrame:
 
 
 def classify_files(per_file: DataFrame, labels: DataFrame, min_words: int = 1) -> DataFrame:
-    """Train on (file_id, label) rows and predict a label for every file of ``per_file``."""
-    docs = _doc_counts(per_file)
+    """Train on (file_id, label) rows and predict a label for every file of ``per_file``.
+
+    Training and prediction read the counts several times, so they are written once.
+    """
+    docs = materialize(_doc_counts(per_file), "classified_counts")
     model = train_naive_bayes(docs, labels.select(F.col("file_id").alias("doc"), "label"))
     sizes = docs.groupBy("doc").agg(F.sum("cnt").alias("n")).where(F.col("n") >= min_words)
     return predict_naive_bayes(docs.join(sizes.select("doc"), "doc", "left_semi"), model)

@@ -1,12 +1,13 @@
 """Held-out accuracy of the language model, PageRank against power iteration, and plan shapes."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexiflow.operators.counts import count_words
 from lexiflow.plans import reports
 from lexiflow.plans.corpus import Corpus
-from lexiflow.plans.learning import classify_files
+from lexiflow.plans.learning import classify_files, language_identification
 
 
 def plan_of(df):
@@ -33,6 +34,11 @@ def test_language_model_held_out_accuracy(spark, data_root):
     assert correct / len(scored) >= 0.95
 
 
+@pytest.mark.parametrize("job", [language_identification])
+def test_text_is_not_read_again_to_predict(spark, data_root, job):
+    assert not [path for path in job(spark, f"{data_root}/sf0.001").inputFiles() if "file_lines" in path]
+
+
 def test_flagship_plan_is_jvm_only_and_pruned(spark, data_root):
     df = reports.corpus_top_words(spark, f"{data_root}/sf0.001")
     plan = plan_of(df)
