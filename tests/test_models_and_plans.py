@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lexiflow.operators.counts import count_words
 from lexiflow.plans import reports
 from lexiflow.plans.corpus import Corpus
-from lexiflow.plans.learning import classify_files, language_identification
+from lexiflow.plans.learning import classify_files, collection_classifier, language_identification
 
 
 def plan_of(df):
@@ -34,7 +34,7 @@ def test_language_model_held_out_accuracy(spark, data_root):
     assert correct / len(scored) >= 0.95
 
 
-@pytest.mark.parametrize("job", [language_identification])
+@pytest.mark.parametrize("job", [language_identification, collection_classifier])
 def test_text_is_not_read_again_to_predict(spark, data_root, job):
     assert not [path for path in job(spark, f"{data_root}/sf0.001").inputFiles() if "file_lines" in path]
 
