@@ -10,11 +10,19 @@ by writing each step as a table in the session's shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow.session import materialize
 
+# Members of groups that one task packs into a block and holds at a time.
+BLOCK_MEMBERS = 2_000_000
+
+
 def train_naive_bayes(doc_counts: DataFrame, doc_labels: DataFrame, alpha: float = 1.0
                       ) -> tuple[DataFrame, DataFrame]:
     """Multinomial naive Bayes from (doc, word, cnt) and (doc, label).
@@ -111,30 +119,85 @@ def spherical_kmeans(vectors: DataFrame, k: int, seed: int = 17) -> DataFrame:
     return assigned.unionByName(unmatched)
 
 
-def page_rank(members: DataFrame, tolerance: float = 1e-3, damping: float = 0.85) -> DataFrame:
-    """PageRank of nodes that occur together in groups: ``node, score``.
+def page_rank(members: DataFrame, tolerance: float = 1e-3, damping: float = 0.85,
+              by: tuple[str, ...] = ("group",)) -> DataFrame:
+    """PageRank of nodes that occur together in groups: ``node, n, score``.
+
+    ``members`` has ``*by, node, n``: how often a node occurs in a group; rows of
+    the same node and group add up, and all of a node to its ``n``.  Two nodes are linked by every pair of
+    their occurrences in one group.  No pair is ever built: rank flows from
+    nodes to their groups and back, less what a node would get from itself.
+    Nodes that never meet another one are left out; scores sum to 1.  Rounds go
+    on until all scores together change by less than ``tolerance``.
 
-    ``members`` has ``group, node, n``: how often a node occurs in a group.  Two
-    nodes are linked by every pair of their occurrences in one group.  No pair
-    is ever built: rank flows from nodes to their groups and back, less what a
-    node would get from itself.  Nodes that never meet another one are left
-    out; scores sum to 1.  Rounds go on until all scores together change by
-    less than ``tolerance``.
+    Whole groups are packed into blocks once, so a round joins and sums one row
+    for each node of each block, not one for each member of each group.
     """
-    size = F.sum("n").over(Window.partitionBy("group"))
-    members = materialize(members.withColumn("size", size).where("size > n"), "rank_members")
-    nodes = materialize(members.groupBy("node").agg(
-        F.sum(F.col("n") * (F.col("size") - F.col("n"))).alias("links")), "rank_nodes")
+    node = members.schema["node"].dataType.simpleString()
+    groups = members.groupBy(*by).agg(F.collect_list(F.struct("node", F.col("n").cast("long").alias("n"))).alias("members"))
+    blocks = materialize(groups.select("members").mapInArrow(
+        _pack_groups, f"nodes array<struct<node:{node},n:bigint,links:bigint>>, sizes binary, codes binary, counts binary")
+        .withColumn("block", F.monotonically_increasing_id()), "rank_blocks")
+    nodes = materialize(blocks.select(F.inline("nodes")).groupBy("node").agg(
+        F.sum("n").alias("n"), F.sum("links").alias("links")).where("links > 0"), "rank_nodes")
     count = nodes.count()
     if not count:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+        return nodes.select("node", "n", F.lit(0.0).alias("score"))
+    block_nodes = blocks.select("block", F.posexplode("nodes.node").alias("code", "node"))
+    packed = blocks.select(F.col("block").alias("packed"), "sizes", "codes", "counts").groupBy("packed")
     ranks, change = nodes.withColumn("score", F.lit(1.0 / count)), 1.0
     while change >= tolerance:
-        given = members.join(ranks, "node").withColumn("gift", F.col("n") * F.col("score") / F.col("links"))
-        met = given.withColumn("gifts", F.sum("gift").over(Window.partitionBy("group")))
-        inflow = met.groupBy("node").agg(F.sum(F.col("n") * (F.col("gifts") - F.col("gift"))).alias("inflow"))
+        gifts = block_nodes.join(ranks.select("node", (F.col("score") / F.col("links")).alias("gift")), "node", "left")
+        inflow = (gifts.fillna(0.0, "gift").groupBy("block").cogroup(packed).applyInArrow(_block_inflow, f"node {node}, inflow double")
+                  .groupBy("node").agg(F.sum("inflow").alias("inflow")))
         ranks = materialize(ranks.withColumnRenamed("score", "before").join(inflow, "node").select(
-            "node", "links", "before", ((1 - damping) / count + damping * F.col("inflow")).alias("score")), "ranks")
+            "node", "n", "links", "before", ((1 - damping) / count + damping * F.col("inflow")).alias("score")), "ranks")
         change = ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
         ranks = ranks.drop("before")
-    return ranks.select("node", "score")
+    return ranks.select("node", "n", "score")
+
+
+def _pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole groups, each of about ``BLOCK_MEMBERS`` members."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.column(0))
+        size += len(held[-1].flatten())
+        if size >= BLOCK_MEMBERS:
+            yield _block(pa.concat_arrays(held))
+            held, size = [], 0
+    if size:
+        yield _block(pa.concat_arrays(held))
+
+
+def _block(groups: pa.ListArray) -> pa.RecordBatch:
+    """One row: the nodes of the groups, and the groups as positions in that list, less those of a single node."""
+    members = groups.flatten()
+    coded = members.field("node").dictionary_encode()
+    width = len(coded.dictionary)
+    group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
+    keys, row = np.unique(group * width + coded.indices.to_numpy(), return_inverse=True)
+    n = np.bincount(row, members.field("n").to_numpy()).astype(np.int64)
+    group, codes = np.divmod(keys, width)
+    links = n * (np.bincount(group, n).astype(np.int64)[group] - n)
+    sums = [pa.array(np.bincount(codes, x, width).astype(np.int64)) for x in (n, links)]
+    nodes = pa.StructArray.from_arrays([coded.dictionary, *sums], ["node", "n", "links"])
+    met = links > 0
+    sizes = np.bincount(group[met])
+    return pa.RecordBatch.from_pydict({
+        "nodes": pa.ListArray.from_arrays([0, width], nodes), "sizes": [sizes[sizes > 0].astype(np.int32).tobytes()],
+        "codes": [codes[met].astype(np.min_scalar_type(width)).tobytes()], "counts": [n[met].tobytes()]})
+
+
+def _block_inflow(gifts: pa.Table, packed: pa.Table) -> pa.Table:
+    """What each node of a block gets from the nodes it meets there; ``gifts`` has a row for each of them."""
+    code = gifts["code"].to_numpy()
+    gift = np.empty(len(code))
+    gift[code] = gifts["gift"].to_numpy()
+    sizes = np.frombuffer(packed["sizes"][0].as_py(), np.int32)
+    n = np.frombuffer(packed["counts"][0].as_py(), np.int64)
+    codes = np.frombuffer(packed["codes"][0].as_py(), np.min_scalar_type(len(gift)))
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    given = n * gift[codes]
+    inflow = np.bincount(codes, n * (np.bincount(group, given)[group] - given), len(gift))
+    return pa.table({"node": gifts["node"], "inflow": inflow[code].astype(np.float64)})

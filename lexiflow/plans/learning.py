@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.operators.counts import count_words
 from lexiflow.operators.models import (page_rank, predict_naive_bayes, spherical_kmeans, tfidf_vectors,
                                        train_naive_bayes)
 from lexiflow.operators.ranking import positions
@@ -72,9 +71,9 @@ def file_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
 def word_cooccurrence_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Words ranked by PageRank centrality; all words on a line are linked with each other."""
     c = Corpus(spark, root)
-    occurrences = c.words(positions=True)
-    scores = page_rank(occurrences.groupBy(F.struct("file_id", "line_no", "piece_no").alias("group"),
-                                           F.col("word").alias("node")).agg(F.count("*").alias("n")))
-    counts = count_words(occurrences)
-    ranked = positions(scores.withColumnRenamed("node", "word"), pos_col="rnk", count_col="score")
+    scores = page_rank(c.words(positions=True).withColumnRenamed("word", "node").withColumn("n", F.lit(1)),
+                       by=("file_id", "line_no", "piece_no"))
+    # Only the columns that decide the order: both reads of the ranges in ``positions`` are then one exchange.
+    ranked = positions(scores.select(F.col("node").alias("word"), "score"), pos_col="rnk", count_col="score")
+    counts = scores.select(F.col("node").alias("word"), F.col("n").alias("cnt"))
     return ranked.join(counts, "word").select("word", "score", "cnt", "rnk")

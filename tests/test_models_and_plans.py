@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from lexiflow.operators.counts import count_words
 from lexiflow.plans import reports
 from lexiflow.plans.corpus import Corpus
-from lexiflow.plans.learning import classify_files, collection_classifier, language_identification
+from lexiflow.plans.learning import (classify_files, collection_classifier, language_identification,
+                                     word_cooccurrence_ranking)
 
 
 def plan_of(df):
@@ -76,6 +77,33 @@ def test_page_rank_links_all_words_of_a_line(spark):
     assert all(abs(got[w] - rank[i]) < 1e-2 for i, w in enumerate(nodes))
 
 
+def test_central_words_are_numbered_in_order(spark, data_root):
+    ranked = word_cooccurrence_ranking(spark, f"{data_root}/sf0.01").orderBy("rnk").collect()
+    assert [r.rnk for r in ranked] == list(range(1, len(ranked) + 1))
+    assert all(a.score >= b.score for a, b in zip(ranked, ranked[1:]))
+
+
+def test_page_rank_packs_lines_into_a_row_for_each_block(monkeypatch):
+    import pyarrow as pa
+
+    from lexiflow.operators import models
+    line = [{"node": "sea", "n": 1}, {"node": "ship", "n": 1}, {"node": "sea", "n": 1}]
+    batch = pa.record_batch({"members": pa.array([line] * 999 + [[{"node": "calm", "n": 4}]])})
+    block = models._pack_groups(iter([batch, batch]))
+    assert [b.column("nodes").to_pylist() for b in block] == [[[
+        {"node": "sea", "n": 3996, "links": 3996}, {"node": "ship", "n": 1998, "links": 3996}, {"node": "calm", "n": 8, "links": 0}]]]
+    monkeypatch.setattr(models, "BLOCK_MEMBERS", 2000)
+    assert len(list(models._pack_groups(iter([batch, batch])))) == 2
+
+
+def test_page_rank_counts_nodes_and_leaves_out_those_alone_in_every_group(spark):
+    from lexiflow.operators.models import page_rank
+    rows = [(1, "a", 1), (1, "b", 1), (1, "a", 1), (2, "a", 3), (3, "c", 5)]
+    got = {r.node: (r.n, round(r.score, 6)) for r in page_rank(
+        spark.createDataFrame(rows, "group int, node string, n bigint").repartition(3, "group")).collect()}
+    assert got == {"a": (5, 0.5), "b": (1, 0.5)}
+
+
 def test_every_document_gets_a_label(spark):
     from lexiflow.operators.models import predict_naive_bayes, train_naive_bayes
     counts = spark.createDataFrame([(1, "the", 5), (2, "der", 5), (3, "der", 1), (4, "xyzzy", 9), (5, "the", 2), (6, "the", 1)],
