@@ -29,20 +29,21 @@ def train_naive_bayes(doc_counts: DataFrame, doc_labels: DataFrame, alpha: float
 
     Returns ``(words, priors)``: per (label, word) the log-probability gain
     over an unseen word, and per label the log prior and the log-probability
-    of an unseen word (Laplace smoothing ``alpha``).
+    of an unseen word (Laplace smoothing ``alpha``).  The counts are read once:
+    what is learned from them is written and read back by every prediction.
     """
     labelled = doc_counts.join(doc_labels, "doc")
-    per_word = labelled.groupBy("label", "word").agg(F.sum("cnt").alias("n"))
+    per_word = materialize(labelled.groupBy("label", "word").agg(F.sum("cnt").alias("n")), "label_words")
     vocab = per_word.select(F.count_distinct("word")).scalar()
     all_docs = doc_labels.select(F.count(F.lit(1))).scalar()
     docs = doc_labels.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
     totals = per_word.groupBy("label").agg(F.sum("n").alias("total"))
     denom = F.col("total") + F.lit(alpha) * vocab
-    priors = (docs.join(totals, "label")
-              .select("label",
-                      F.log(F.col("docs") / all_docs).alias("log_prior"),
-                      F.log(F.lit(alpha) / denom).alias("log_unseen"),
-                      denom.alias("_denom")))
+    priors = materialize(docs.join(totals, "label")
+                         .select("label",
+                                 F.log(F.col("docs") / all_docs).alias("log_prior"),
+                                 F.log(F.lit(alpha) / denom).alias("log_unseen"),
+                                 denom.alias("_denom")), "label_priors")
     words = (per_word.join(priors.select("label", "_denom", "log_unseen"), "label")
              .select("label", "word",
                      (F.log((F.col("n") + F.lit(alpha)) / F.col("_denom")) - F.col("log_unseen")).alias("gain")))
@@ -56,11 +57,13 @@ def predict_naive_bayes(doc_counts: DataFrame, model: tuple[DataFrame, DataFrame
     word with any label gets the most frequent one.
     """
     words, priors = model
-    known = doc_counts.join(words.select("word").distinct(), "word", "left_semi")
-    totals = known.groupBy("doc").agg(F.sum("cnt").alias("total"))
-    gains = (known.join(words, "word").groupBy("doc", "label")
-             .agg(F.sum(F.col("cnt") * F.col("gain")).alias("gain")))
-    scored = gains.join(totals, "doc").join(priors, "label").withColumn(
+    # All gains of a word stand in one row, with one of no label that counts the known words of a doc.
+    of_word = words.groupBy("word").agg(F.collect_list(F.struct("label", "gain")).alias("gains"))
+    total = F.struct(F.lit(None).alias("label"), F.lit(0.0).alias("gain"))
+    gains = (doc_counts.join(of_word, "word").select("doc", "cnt", F.inline(F.array_append("gains", total)))
+             .groupBy("doc", "label").agg(F.sum(F.col("cnt") * F.col("gain")).alias("gain"), F.sum("cnt").alias("n"))
+             .withColumn("total", F.max("n").over(Window.partitionBy("doc"))))
+    scored = gains.join(priors, "label").withColumn(
         "score", F.col("log_prior") + F.col("total") * F.col("log_unseen") + F.col("gain"))
     best = scored.groupBy("doc").agg(F.min(F.struct((-F.col("score")).alias("cost"), "label")).alias("best"))
     usual = priors.orderBy(F.desc("log_prior"), "label").first()

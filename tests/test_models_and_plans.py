@@ -40,6 +40,14 @@ def test_text_is_not_read_again_to_predict(spark, data_root, job):
     assert not [path for path in job(spark, f"{data_root}/sf0.001").inputFiles() if "file_lines" in path]
 
 
+def test_labels_are_learned_once(spark, scratch):
+    counts = spark.createDataFrame([(1, "sea", 5), (2, "bread", 5), (3, "sea", 1)], "file_id int, word string, cnt bigint")
+    spark.createDataFrame([(1, "ships"), (2, "food")], "file_id int, label string").write.parquet(f"{scratch}/labels")
+    predicted = classify_files(counts, spark.read.parquet(f"{scratch}/labels"))
+    assert {r.doc: r.label for r in predicted.collect()} == {1: "ships", 2: "food", 3: "ships"}
+    assert not [path for path in predicted.inputFiles() if "/labels/" in path]
+
+
 def test_flagship_plan_is_jvm_only_and_pruned(spark, data_root):
     df = reports.corpus_top_words(spark, f"{data_root}/sf0.001")
     plan = plan_of(df)
