@@ -85,3 +85,17 @@ def test_hourly_counts_hold_the_newest_hour_and_each_line_once(spark, scratch):
         jobs.run_to_end(jobs.start_hourly_word_counts(Corpus(spark, root), jobs.line_stream(spark, landing, 1), run))
     got = {(r.hour, r.word): r.cnt for r in jobs.hourly_log(run).current(spark).where("cnt > 0").collect()}
     assert got == {(T0, "king"): 2, (T0 + 72 * hour, "sword"): 1, (T0 + 2 * hour, "queen"): 1, (T0 + 2 * hour, "crown"): 1}
+
+
+def test_hourly_counts_keep_no_line_in_stream_state(spark, scratch):
+    from lexiflow.plans.corpus import Corpus
+    root = write_tables(spark, os.path.join(scratch, "tables"))
+    landing, run = os.path.join(scratch, "landing"), jobs.StreamRun(os.path.join(scratch, "run"))
+    # Made-up deliveries of one line at the same time: the smaller text counts.
+    spark.createDataFrame([(1, 1, "queen", T0), (1, 1, "king", T0)], LINES_SCHEMA).write.parquet(f"{landing}/slice=0")
+    query = jobs.start_hourly_word_counts(Corpus(spark, root), jobs.line_stream(spark, landing), run)
+    jobs.run_to_end(query)
+    assert not query.lastProgress.stateOperators
+    log = jobs.hourly_log(run)
+    assert [(r.word, r.cnt) for r in log.current(spark).collect()] == [("king", 1)]
+    assert not log.current(spark, among=spark.createDataFrame([("queen",)], "word string")).collect()
